@@ -140,7 +140,7 @@ class Warehouse:
                 self.path(table)
             )
         else:
-            df.hint("rebalance").write.mode("append").parquet(self.path(table))
+            df.write.mode("append").parquet(self.path(table))
 
     def star(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in STAR_TABLES}
@@ -239,7 +239,7 @@ class StarLoader:
             "partition", "offset", F.col("reject_value").alias("value"), "reason"
         )
         # A replayed batch replaces the rejects of its first attempt.
-        rejects.coalesce(1).write.mode("overwrite").parquet(
+        rejects.hint("rebalance").write.mode("overwrite").parquet(
             f"{self.warehouse.path(REJECTS)}/batch_id={batch_id}"
         )
 

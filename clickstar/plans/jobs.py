@@ -157,6 +157,11 @@ def star_initial_load_job(spark, d):
     return _table_counts(spark, wh)
 
 
+def star_table_counts(wh) -> DataFrame:
+    """Row count of each of the seven star tables of a warehouse."""
+    return _table_counts(wh.spark, wh)
+
+
 def _table_counts(spark, wh) -> DataFrame:
     parts = [wh.read(t).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows")) for t in STAR_TABLES]
     out = parts[0]
@@ -471,3 +476,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def stream_report_refresh_job(spark, d):
+    """The seven dashboard reports, written as small result tables and read back."""
+    from clickstar.streaming.reports import read_reports, refresh_reports
+
+    star = {EXPORT_NAMES[n]: df for n, df in _star(spark, d).items()}
+    folder = Warehouse.fresh(spark, "reports").root
+    refresh_reports(star, folder)
+    return read_reports(spark, folder)

@@ -9,6 +9,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    Decoding and enrichment are CPU-bound per row; a single large row group
+    would otherwise run in one task. Scans of many files already have enough
+    splits and are left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Topic records saved as ``view_messages.parquet``, with the declared record schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder.rstrip('/')}/view_messages.parquet")
+    df = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{folder.rstrip('/')}/view_messages.parquet")
+    return spread(df)
