@@ -15,16 +15,21 @@ _INNER_JUNK = r"[\t\r\n]"
 _AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"
 
 
-def url_domain(url: Column) -> Column:
-    """Authority of ``url`` without 'www.'; '' without '//', NULL for NULL, '' or an unbalanced bracket."""
+def url_authority(url: Column) -> Column:
+    """The authority part of ``url`` after cleaning; '' when there is no '//' part; NULL for NULL or ''."""
     cleaned = F.regexp_replace(F.regexp_replace(url, _LEADING_JUNK, ""), _INNER_JUNK, "")
-    authority = F.regexp_extract(cleaned, _AUTHORITY, 1)
+    return F.when(url.isNotNull() & (url != ""), F.regexp_extract(cleaned, _AUTHORITY, 1))
+
+
+def domain_of_authority(authority: Column) -> Column:
+    """NULL for an unbalanced bracket, else the authority with every 'www.' removed."""
     unbalanced = authority.contains("[") != authority.contains("]")
-    return (
-        F.when(url.isNull() | (url == ""), F.lit(None).cast("string"))
-        .when(unbalanced, F.lit(None).cast("string"))
-        .otherwise(F.replace(authority, F.lit("www."), F.lit("")))
-    )
+    return F.when(~unbalanced, F.replace(authority, F.lit("www."), F.lit("")))
+
+
+def url_domain(url: Column) -> Column:
+    """Authority of ``url`` without 'www.'; '' without '//', NULL for NULL, '' or an unbalanced bracket."""
+    return domain_of_authority(url_authority(url))
 
 
 def country_code(domain: Column) -> Column:

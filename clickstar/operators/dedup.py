@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from clickstar.functions.ordering import message_order_key
 
 
-def first_per_key(df: DataFrame, key: str | list[str], columns: list[str]) -> DataFrame:
+def first_per_key(df: DataFrame, key: str | list[str], columns: list[str], count_as: str | None = None) -> DataFrame:
+    """One row per key with ``columns`` of its first message; ``count_as`` names a message count."""
     keys = [key] if isinstance(key, str) else list(key)
     payload = F.struct(*[F.col(c) for c in columns if c not in keys])
-    return (
-        df.groupBy(*keys)
-        .agg(F.min_by(payload, message_order_key()).alias("_first"))
-        .select(*keys, "_first.*")
-    )
+    aggs = [F.min_by(payload, message_order_key()).alias("_first")]
+    extra = []
+    if count_as:
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+        extra.append(count_as)
+    return df.groupBy(*keys).agg(*aggs).select(*keys, "_first.*", *extra)
 
 
-def first_per_id(df: DataFrame, columns: list[str]) -> DataFrame:
+def first_per_id(df: DataFrame, columns: list[str], count_as: str | None = None) -> DataFrame:
     """One row per event id: the columns of its first message in message order."""
-    return first_per_key(df, "id", columns)
+    return first_per_key(df, "id", columns, count_as)

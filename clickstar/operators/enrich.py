@@ -3,26 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.functions.timeparts import event_time_parts
-from clickstar.functions.urls import country_code, url_domain
+from clickstar.functions.timeparts import with_event_time
+from clickstar.functions.urls import country_code, domain_of_authority, url_authority
 from clickstar.functions.useragent import browser_family, device_type, os_family
 
 
-def enrichment_columns() -> dict:
-    page_domain = url_domain(F.col("current_url"))
-    cols = {
-        "browser": browser_family(F.col("user_agent")),
-        "os": os_family(F.col("user_agent")),
-        "device_type": device_type(F.col("user_agent")),
-        "page_domain": page_domain,
-        "referrer_domain": url_domain(F.col("referrer_url")),
-    }
-    cols.update(event_time_parts(F.col("local_time")))
-    return cols
-
-
 def enrich_events(decoded: DataFrame) -> DataFrame:
     """``decoded`` plus browser, os, device_type, page_domain, referrer_domain,
-    country_code, event_ts, event_hour, event_date and date_key."""
-    out = decoded.withColumns(enrichment_columns())
-    return out.withColumn("country_code", country_code(F.col("page_domain")))
+    country_code, event_ts, event_hour, event_date and date_key.
+
+    Each input is parsed once: URL authorities and time fields are computed in
+    their own projection and the derived columns read them, so no regular
+    expression runs twice on the same text.
+    """
+    staged = decoded.withColumns(
+        {
+            "_page_auth": url_authority(F.col("current_url")),
+            "_ref_auth": url_authority(F.col("referrer_url")),
+        }
+    )
+    out = staged.withColumns(
+        {
+            "browser": browser_family(F.col("user_agent")),
+            "os": os_family(F.col("user_agent")),
+            "device_type": device_type(F.col("user_agent")),
+            "page_domain": domain_of_authority(F.col("_page_auth")),
+            "referrer_domain": domain_of_authority(F.col("_ref_auth")),
+        }
+    ).drop("_page_auth", "_ref_auth")
+    out = out.withColumn("country_code", country_code(F.col("page_domain")))
+    return with_event_time(out)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.functions.timeparts import event_time_parts
+from clickstar.functions.timeparts import with_event_time
 from clickstar.operators.decode import decode_messages, is_json_object, payload_text, reject_reason
 from clickstar.schemas import EVENT_FIELDS, EVENT_SCHEMA, RAW_EVENT_SCHEMA
 
@@ -79,7 +79,7 @@ def offset_gap_audit(messages: DataFrame) -> DataFrame:
 def accepted_with_time(messages: DataFrame) -> DataFrame:
     decoded = decode_messages(messages, keep=("partition", "offset", "timestamp"))
     accepted = decoded.where(F.col("id").isNotNull())
-    return accepted.withColumns(event_time_parts(F.col("local_time")))
+    return with_event_time(accepted)
 
 
 def utc_date(ts) -> F.Column:

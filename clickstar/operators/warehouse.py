@@ -25,10 +25,12 @@ from clickstar.operators.decode import MALFORMED, MISSING_ID, decode_messages, r
 from clickstar.operators.dedup import first_per_id
 from clickstar.operators.dimensions import DIMENSIONS, candidates
 from clickstar.operators.enrich import enrich_events
+from clickstar.sources.tables import spread
 from clickstar.schemas import FACT_COLUMNS, MESSAGE_ORDER, REJECT_SCHEMA, STAR_SCHEMAS, STAR_TABLES, struct_of
 
 FACT = "fact_product_view"
 REJECTS = "rejected_events"
+STAGING = "_staging"
 LOAD_LOG = "load_log"
 LOAD_LOG_SCHEMA = "input BIGINT, malformed BIGINT, missing_id BIGINT, accepted BIGINT, already_stored BIGINT, added BIGINT, repeats BIGINT"
 
@@ -202,6 +204,12 @@ def enrich_batch(messages: DataFrame) -> DataFrame:
 class StarLoader:
     """Loads batches of topic records into a Warehouse, dimensions first, then facts.
 
+    One load runs about ten Spark jobs whatever the number of dimensions: the
+    batch is decoded once and cached; all new dimension members are computed in
+    one job and staged as a small table, checked for key collisions in one job,
+    then appended; the batch's first message per id is flagged against stored
+    ids in one job and the new facts appended.
+
     ``on_phase(name, batch_id)`` is called after each phase ('rejects',
     'dimensions', 'facts'), for progress reporting.
     """
@@ -214,69 +222,75 @@ class StarLoader:
         if self.on_phase is not None:
             self.on_phase(name, batch_id)
 
+    def _staged(self, df: DataFrame, batch_id: str, name: str) -> DataFrame:
+        """Write ``df`` once to this load's staging folder and read it back (cuts lineage)."""
+        path = f"{self.warehouse.path(STAGING)}/{uuid.uuid4().hex}-{batch_id}-{name}"
+        df.write.parquet(path)
+        return self.warehouse.spark.read.schema(df.schema).parquet(path)
+
     def load(self, messages: DataFrame, batch_id=0, ingested_at: datetime | None = None) -> LoadResult:
         wh = self.warehouse
         wh.ensure_tables()
         batch_id = str(batch_id)
         ingested_at = ingested_at or datetime.now(timezone.utc)
-        batch = enrich_batch(messages).persist(StorageLevel.MEMORY_AND_DISK)
-        held = [batch]
+        batch = enrich_batch(spread(messages)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._write_rejects(batch, batch_id)
+            message_counts = self._write_rejects(batch, batch_id)
             self._phase("rejects", batch_id)
             accepted = batch.where(F.col("id").isNotNull())
-            new_members = self._load_dimensions(accepted, held)
+            new_members = self._load_dimensions(accepted, batch_id)
             self._phase("dimensions", batch_id)
-            counts = self._load_facts(batch, accepted, batch_id, ingested_at, held)
+            counts = self._load_facts(accepted, batch_id, ingested_at, message_counts)
             self._phase("facts", batch_id)
             return LoadResult(batch_id, counts, new_members)
         finally:
-            for df in held:
-                df.unpersist()
+            batch.unpersist()
 
-    def _write_rejects(self, batch: DataFrame, batch_id: str) -> None:
+    def _write_rejects(self, batch: DataFrame, batch_id: str) -> dict:
+        """Write this batch's rejects (replacing an earlier attempt's) and count messages by outcome."""
         rejects = batch.where(F.col("id").isNull()).select(
             "partition", "offset", F.col("reject_value").alias("value"), "reason"
         )
-        # A replayed batch replaces the rejects of its first attempt.
         rejects.hint("rebalance").write.mode("overwrite").parquet(
             f"{self.warehouse.path(REJECTS)}/batch_id={batch_id}"
         )
+        r = batch.agg(
+            F.count(F.lit(1)).alias("input"),
+            F.count_if(F.col("reason") == MALFORMED).alias("malformed"),
+            F.count_if(F.col("reason") == MISSING_ID).alias("missing_id"),
+        ).collect()[0]
+        return r.asDict()
 
-    def _load_dimensions(self, accepted: DataFrame, held: list) -> dict:
+    def _load_dimensions(self, accepted: DataFrame, batch_id: str) -> dict:
         wh = self.warehouse
-        news = {}
-        probes = []
+        parts = []
         for dim in DIMENSIONS:
             stored = wh.read(dim.name)
-            cand = candidates(accepted, dim.name)
             natural = list(dim.natural)
-            new = dim.with_keys(cand.join(stored.select(*natural), natural, "left_anti"))
-            new = new.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(new)
-            news[dim.name] = new
-            taken = stored.select(dim.key).join(new.select(dim.key), dim.key, "left_semi")
-            probes.append(
-                new.agg(
-                    F.lit(dim.name).alias("dimension"),
-                    F.count(F.lit(1)).alias("rows"),
-                    F.count_distinct(dim.key).alias("keys"),
-                    F.lit(0).cast("long").alias("taken"),
-                )
-            )
-            probes.append(
-                taken.agg(
-                    F.lit(dim.name).alias("dimension"),
-                    F.lit(0).cast("long").alias("rows"),
-                    F.lit(0).cast("long").alias("keys"),
-                    F.count(F.lit(1)).alias("taken"),
-                )
-            )
-        stats = {}
-        for r in _union_all(probes).groupBy("dimension").agg(
-            F.sum("rows").alias("rows"), F.sum("keys").alias("keys"), F.sum("taken").alias("taken")
-        ).collect():
-            stats[r["dimension"]] = r
+            new = dim.with_keys(candidates(accepted, dim.name).join(stored.select(*natural), natural, "left_anti"))
+            parts.append(_widen(new, dim))
+        news = self._staged(_union_all(parts), batch_id, "members")
+        # Keys of new members that a stored member already holds, for all six dimensions at once.
+        stored_keys = _union_all(
+            [wh.read(d.name).select(F.lit(d.name).alias("dimension"), F.col(d.key).cast("long").alias("key")) for d in DIMENSIONS]
+        )
+        taken = stored_keys.join(news.select("dimension", "key"), ["dimension", "key"], "left_semi")
+        probes = [
+            news.groupBy("dimension").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_distinct("key").alias("keys"),
+                F.lit(0).cast("long").alias("taken"),
+            ),
+            taken.groupBy("dimension").agg(
+                F.lit(0).cast("long").alias("rows"),
+                F.lit(0).cast("long").alias("keys"),
+                F.count(F.lit(1)).alias("taken"),
+            ),
+        ]
+        stats = {d.name: {"rows": 0, "keys": 0, "taken": 0} for d in DIMENSIONS}
+        for r in _union_all(probes).collect():
+            for k in ("rows", "keys", "taken"):
+                stats[r["dimension"]][k] += r[k]
         for name, r in stats.items():
             if r["rows"] != r["keys"] or r["taken"]:
                 raise SurrogateKeyCollision(
@@ -284,37 +298,59 @@ class StarLoader:
                 )
         for dim in DIMENSIONS:
             if stats[dim.name]["rows"]:
-                wh.append(dim.name, news[dim.name])
+                rows = news.where(F.col("dimension") == dim.name).withColumn(dim.key, F.col("key"))
+                schema = STAR_SCHEMAS[dim.name]
+                wh.append(dim.name, rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
         return {name: int(r["rows"]) for name, r in stats.items()}
 
-    def _load_facts(self, batch, accepted, batch_id, ingested_at, held) -> dict:
+    def _load_facts(self, accepted, batch_id, ingested_at, message_counts) -> dict:
         wh = self.warehouse
-        first = first_per_id(accepted, [c for c in BATCH_COLUMNS if c not in ("partition", "offset")])
+        first = first_per_id(
+            accepted, [c for c in BATCH_COLUMNS if c not in ("partition", "offset")], count_as="messages"
+        )
+        # Stored ids that this batch carries; the batch's ids are the side that is broadcast.
         stored_ids = wh.read(FACT).select(F.col("view_id").alias("id"))
-        # Only the stored ids that this batch carries: the batch's ids are the small side.
         existing = stored_ids.join(first.select("id"), "id", "left_semi").distinct()
-        existing = existing.persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(existing)
-        flagged = batch.join(existing.withColumn("stored", F.lit(True)), "id", "left")
+        flagged = first.join(existing.withColumn("stored", F.lit(True)), "id", "left")
+        flagged = self._staged(flagged, batch_id, "first")
         r = flagged.agg(
-            F.count(F.lit(1)).alias("input"),
-            F.count_if(F.col("reason") == MALFORMED).alias("malformed"),
-            F.count_if(F.col("reason") == MISSING_ID).alias("missing_id"),
-            F.count("id").alias("accepted"),
-            F.count_if(F.col("stored").isNotNull()).alias("already_stored"),
-            F.count_distinct(F.when(F.col("stored").isNull(), F.col("id"))).alias("added"),
+            F.coalesce(F.sum("messages"), F.lit(0)).cast("long").alias("accepted"),
+            F.coalesce(F.sum(F.when(F.col("stored"), F.col("messages"))), F.lit(0)).cast("long").alias("already_stored"),
+            F.count_if(F.col("stored").isNull()).alias("added"),
         ).collect()[0]
-        counts = r.asDict()
+        counts = dict(message_counts)
+        counts.update(r.asDict())
         counts["repeats"] = counts["accepted"] - counts["already_stored"] - counts["added"]
         if counts["added"]:
-            new_facts = first.join(existing, "id", "left_anti")
+            new_facts = flagged.where(F.col("stored").isNull())
             keyed = resolve_dim_keys(new_facts, {d.name: wh.read(d.name) for d in DIMENSIONS})
             wh.append(FACT, fact_rows(keyed, ingested_at))
-        log = wh.spark.createDataFrame([counts], struct_of(LOAD_LOG_SCHEMA))
+        order = ["input", "malformed", "missing_id", "accepted", "already_stored", "added", "repeats"]
+        log = wh.spark.createDataFrame([[counts[k] for k in order]], struct_of(LOAD_LOG_SCHEMA))
         log.coalesce(1).write.mode("overwrite").parquet(f"{wh.path(LOAD_LOG)}/batch_id={batch_id}")
         return counts
 
 
+# Columns of all six dimensions, so new members of every dimension fit in one staged table.
+_WIDE = [("dimension", T.StringType()), ("key", T.LongType()), ("date_key", T.IntegerType())] + [
+    (f.name, f.dataType)
+    for name in ("dim_date", "dim_product", "dim_store", "dim_location", "dim_device", "dim_referrer")
+    for f in STAR_SCHEMAS[name].fields[1:]
+]
+
+
+def _widen(members: DataFrame, dim) -> DataFrame:
+    have = set(members.columns)
+    cols = [F.lit(dim.name).alias("dimension"), F.col(dim.key).cast("long").alias("key")]
+    seen = set()
+    for name, dtype in _WIDE[2:]:
+        if name in seen:
+            continue
+        seen.add(name)
+        cols.append((F.col(name) if name in have else F.lit(None)).cast(dtype).alias(name))
+    return members.select(*cols)
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -333,4 +369,4 @@ def read_stored_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "dim_referrer": "wh_referrer",
         "fact_product_view": "wh_view",
     }
-    return {t: spark.read.parquet(f"{folder}/{n}.parquet") for t, n in names.items()}
+    return {t: spark.read.schema(STAR_SCHEMAS[t]).parquet(f"{folder}/{n}.parquet") for t, n in names.items()}

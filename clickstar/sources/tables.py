@@ -2,11 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.schemas import MESSAGE_SCHEMA
+from clickstar.schemas import MESSAGE_SCHEMA, STAR_SCHEMAS
+
+
+# Exported star tables and the warehouse table whose declared schema they carry.
+EXPORTED = {
+    "wh_view": "fact_product_view",
+    "wh_product": "dim_product",
+    "wh_store": "dim_store",
+    "wh_location": "dim_location",
+    "wh_device": "dim_device",
+    "wh_referrer": "dim_referrer",
+    "wh_date": "dim_date",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """A table saved as ``<name>.parquet``; exported star tables are read with their declared schema."""
+    reader = spark.read
+    if name in EXPORTED:
+        reader = reader.schema(STAR_SCHEMAS[EXPORTED[name]])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def spread(df: DataFrame) -> DataFrame:
