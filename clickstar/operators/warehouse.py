@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -53,6 +54,18 @@ BATCH_COLUMNS = [
 ]
 
 
+def run_concurrently(*tasks: Callable[[], object]) -> list:
+    """Run independent Spark actions from separate threads, so small jobs share the cluster.
+
+    Results come back in the order of ``tasks``; the first failure is re-raised.
+    """
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 class SurrogateKeyCollision(RuntimeError):
     """A new member's surrogate key equals another member's key."""
 
@@ -235,12 +248,18 @@ class StarLoader:
         ingested_at = ingested_at or datetime.now(timezone.utc)
         batch = enrich_batch(spread(messages)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            message_counts = self._write_rejects(batch, batch_id)
-            self._phase("rejects", batch_id)
+            batch.count()
             accepted = batch.where(F.col("id").isNotNull())
-            new_members = self._load_dimensions(accepted, batch_id)
+            # Rejects, new members and the batch's first message per id do not depend on each other.
+            message_counts, news, flagged = run_concurrently(
+                lambda: self._write_rejects(batch, batch_id),
+                lambda: self._stage_new_members(accepted, batch_id),
+                lambda: self._stage_first_messages(accepted, batch_id),
+            )
+            self._phase("rejects", batch_id)
+            new_members = self._load_dimensions(news)
             self._phase("dimensions", batch_id)
-            counts = self._load_facts(accepted, batch_id, ingested_at, message_counts)
+            counts = self._load_facts(flagged, batch_id, ingested_at, message_counts)
             self._phase("facts", batch_id)
             return LoadResult(batch_id, counts, new_members)
         finally:
@@ -261,15 +280,18 @@ class StarLoader:
         ).collect()[0]
         return r.asDict()
 
-    def _load_dimensions(self, accepted: DataFrame, batch_id: str) -> dict:
-        wh = self.warehouse
+    def _stage_new_members(self, accepted: DataFrame, batch_id: str) -> DataFrame:
+        """New members of all six dimensions (natural key not stored), with keys, in one staged table."""
         parts = []
         for dim in DIMENSIONS:
-            stored = wh.read(dim.name)
+            stored = self.warehouse.read(dim.name)
             natural = list(dim.natural)
             new = dim.with_keys(candidates(accepted, dim.name).join(stored.select(*natural), natural, "left_anti"))
             parts.append(_widen(new, dim))
-        news = self._staged(_union_all(parts), batch_id, "members")
+        return self._staged(_union_all(parts), batch_id, "members")
+
+    def _load_dimensions(self, news: DataFrame) -> dict:
+        wh = self.warehouse
         # Keys of new members that a stored member already holds, for all six dimensions at once.
         stored_keys = _union_all(
             [wh.read(d.name).select(F.lit(d.name).alias("dimension"), F.col(d.key).cast("long").alias("key")) for d in DIMENSIONS]
@@ -296,38 +318,52 @@ class StarLoader:
                 raise SurrogateKeyCollision(
                     f"{name}: {r['rows'] - r['keys']} new members share a key, {r['taken']} keys already taken"
                 )
-        for dim in DIMENSIONS:
-            if stats[dim.name]["rows"]:
-                rows = news.where(F.col("dimension") == dim.name).withColumn(dim.key, F.col("key"))
-                schema = STAR_SCHEMAS[dim.name]
-                wh.append(dim.name, rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+        def append(dim):
+            rows = news.where(F.col("dimension") == dim.name).withColumn(dim.key, F.col("key"))
+            schema = STAR_SCHEMAS[dim.name]
+            return lambda: wh.append(dim.name, rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+
+        writes = [append(dim) for dim in DIMENSIONS if stats[dim.name]["rows"]]
+        if writes:
+            run_concurrently(*writes)
         return {name: int(r["rows"]) for name, r in stats.items()}
 
-    def _load_facts(self, accepted, batch_id, ingested_at, message_counts) -> dict:
-        wh = self.warehouse
+    def _stage_first_messages(self, accepted: DataFrame, batch_id: str) -> DataFrame:
+        """One row per id of the batch (its first message, a message count), flagged when already stored."""
         first = first_per_id(
             accepted, [c for c in BATCH_COLUMNS if c not in ("partition", "offset")], count_as="messages"
         )
         # Stored ids that this batch carries; the batch's ids are the side that is broadcast.
-        stored_ids = wh.read(FACT).select(F.col("view_id").alias("id"))
+        stored_ids = self.warehouse.read(FACT).select(F.col("view_id").alias("id"))
         existing = stored_ids.join(first.select("id"), "id", "left_semi").distinct()
         flagged = first.join(existing.withColumn("stored", F.lit(True)), "id", "left")
-        flagged = self._staged(flagged, batch_id, "first")
-        r = flagged.agg(
-            F.coalesce(F.sum("messages"), F.lit(0)).cast("long").alias("accepted"),
-            F.coalesce(F.sum(F.when(F.col("stored"), F.col("messages"))), F.lit(0)).cast("long").alias("already_stored"),
-            F.count_if(F.col("stored").isNull()).alias("added"),
-        ).collect()[0]
-        counts = dict(message_counts)
-        counts.update(r.asDict())
-        counts["repeats"] = counts["accepted"] - counts["already_stored"] - counts["added"]
-        if counts["added"]:
+        return self._staged(flagged, batch_id, "first")
+
+    def _load_facts(self, flagged, batch_id, ingested_at, message_counts) -> dict:
+        wh = self.warehouse
+
+        def stats():
+            return flagged.agg(
+                F.coalesce(F.sum("messages"), F.lit(0)).cast("long").alias("accepted"),
+                F.coalesce(F.sum(F.when(F.col("stored"), F.col("messages"))), F.lit(0)).cast("long").alias("already_stored"),
+                F.count_if(F.col("stored").isNull()).alias("added"),
+            ).collect()[0]
+
+        def append():
             new_facts = flagged.where(F.col("stored").isNull())
             keyed = resolve_dim_keys(new_facts, {d.name: wh.read(d.name) for d in DIMENSIONS})
             wh.append(FACT, fact_rows(keyed, ingested_at))
-        order = ["input", "malformed", "missing_id", "accepted", "already_stored", "added", "repeats"]
-        log = wh.spark.createDataFrame([[counts[k] for k in order]], struct_of(LOAD_LOG_SCHEMA))
-        log.coalesce(1).write.mode("overwrite").parquet(f"{wh.path(LOAD_LOG)}/batch_id={batch_id}")
+
+        def write_log(counts):
+            order = ["input", "malformed", "missing_id", "accepted", "already_stored", "added", "repeats"]
+            log = wh.spark.createDataFrame([[counts[k] for k in order]], struct_of(LOAD_LOG_SCHEMA))
+            log.coalesce(1).write.mode("overwrite").parquet(f"{wh.path(LOAD_LOG)}/batch_id={batch_id}")
+
+        counts = dict(message_counts)
+        counts.update(stats().asDict())
+        counts["repeats"] = counts["accepted"] - counts["already_stored"] - counts["added"]
+        # The staged rows no longer depend on the fact table, so the log and the append can overlap.
+        run_concurrently(append, lambda: write_log(counts))
         return counts
 
 
