@@ -13,14 +13,13 @@ _INT_MAX = 2147483647
 
 
 def time_fields(local_time: Column) -> Column:
-    """The six numeric parts of a well-formed ``local_time`` as an int array, else NULL."""
-    parts = F.split(local_time, "[- :]")
-    return F.when(local_time.rlike(_PATTERN), F.transform(parts, lambda p: p.cast("int")))
+    """The six numeric parts of a well-formed ``local_time`` as a text array, else NULL."""
+    return F.when(local_time.rlike(_PATTERN), F.split(local_time, "[- :]"))
 
 
 def event_ts_of(fields: Column) -> Column:
     """The wall-clock time named by ``time_fields``; NULL unless it is a real date and time."""
-    y, mo, d, h, mi, s = [fields[i] for i in range(6)]
+    y, mo, d, h, mi, s = [fields[i].cast("int") for i in range(6)]
     valid = (y >= 1) & (h <= 23) & (mi <= 59) & (s <= 59)
     return F.when(valid, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 

@@ -87,5 +87,7 @@ def compact_partitions(
         src = jvm.org.apache.hadoop.fs.Path(f"{table}/{name}")
         fs.rename(src, jvm.org.apache.hadoop.fs.Path(f"{replaced}/{name}"))
         fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}"), src)
+    # The staging folder was made by this run and is empty now.
+    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     rows = [(k, v[0]) for k, v in new_fp.items()]
     return spark.createDataFrame(rows, T.StructType([T.StructField(column, schema[column].dataType), T.StructField("rows", T.LongType())]))

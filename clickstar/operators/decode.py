@@ -22,7 +22,7 @@ def payload_text(value: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object (nothing but white space after it)."""
-    return F.json_object_keys(text).isNotNull() & text.rlike(r"\}[ \t\r\n]*\z")
+    return F.json_object_keys(text).isNotNull() & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
 
 
 def decode_payload(text: Column) -> list[Column]:

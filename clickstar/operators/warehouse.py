@@ -230,6 +230,7 @@ class StarLoader:
     def __init__(self, warehouse: Warehouse, on_phase: Callable[[str, str], None] | None = None):
         self.warehouse = warehouse
         self.on_phase = on_phase
+        self._made: list[str] = []
 
     def _phase(self, name: str, batch_id: str) -> None:
         if self.on_phase is not None:
@@ -238,6 +239,7 @@ class StarLoader:
     def _staged(self, df: DataFrame, batch_id: str, name: str) -> DataFrame:
         """Write ``df`` once to this load's staging folder and read it back (cuts lineage)."""
         path = f"{self.warehouse.path(STAGING)}/{uuid.uuid4().hex}-{batch_id}-{name}"
+        self._made.append(path)
         df.write.parquet(path)
         return self.warehouse.spark.read.schema(df.schema).parquet(path)
 
@@ -264,6 +266,14 @@ class StarLoader:
             return LoadResult(batch_id, counts, new_members)
         finally:
             batch.unpersist()
+            self._remove_staging()
+
+    def _remove_staging(self) -> None:
+        """Delete the staging tables this loader wrote during this load, and nothing else."""
+        for path in self._made:
+            fs, p = _fs(self.warehouse.spark, path)
+            fs.delete(p, True)
+        self._made = []
 
     def _write_rejects(self, batch: DataFrame, batch_id: str) -> dict:
         """Write this batch's rejects (replacing an earlier attempt's) and count messages by outcome."""
