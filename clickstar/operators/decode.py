@@ -37,13 +37,22 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
 
     Column pruning reaches the scan: only ``value`` and the kept columns are read.
     The payload is parsed once into a struct that the field projection reuses.
+    The parse is emitted through a one-row generator: the optimizer does not push
+    later filters on decoded fields (such as ``id IS NOT NULL``) below it, which
+    would otherwise copy the whole JSON parse into the filter.
     """
     kept = [F.col(c) for c in keep]
     text = messages.select(*kept, payload_text(F.col("value")).alias("_text"))
     parsed = text.select(
         *kept,
-        F.from_json(F.col("_text"), EVENT_SCHEMA).alias("_data"),
-        is_json_object(F.col("_text")).alias("is_object"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.from_json(F.col("_text"), EVENT_SCHEMA).alias("_data"),
+                    is_json_object(F.col("_text")).alias("is_object"),
+                )
+            )
+        ),
     )
     return parsed.select(
         *kept,
@@ -58,11 +67,9 @@ def reject_reason(is_object: Column, event_id: Column) -> Column:
 
 def rejected_events(messages: DataFrame) -> DataFrame:
     """Messages whose decoded id is NULL, with partition, offset, value and reason."""
-    text = payload_text(F.col("value"))
-    obj = is_json_object(text)
-    event_id = F.when(obj, F.from_json(text, EVENT_SCHEMA)["id"])
-    return messages.select(
-        "partition", "offset", "value", reject_reason(obj, event_id).alias("reason")
+    decoded = decode_messages(messages, keep=("partition", "offset", "value"))
+    return decoded.select(
+        "partition", "offset", "value", reject_reason(F.col("is_object"), F.col("id")).alias("reason")
     ).where(F.col("reason").isNotNull())
 
 

@@ -19,11 +19,19 @@ def payload_field_quality(messages: DataFrame) -> DataFrame:
     field as raw JSON text, which is NULL only for an absent member or a JSON null.
     """
     text = messages.select(payload_text(F.col("value")).alias("t"))
-    parsed = text.where(is_json_object(F.col("t"))).select(
-        F.json_object_keys("t").alias("keys"),
-        F.from_json("t", EVENT_SCHEMA).alias("typed"),
-        F.from_json("t", RAW_EVENT_SCHEMA).alias("raw"),
-    )
+    # One-row generator: the object filter below is not pushed under the parses.
+    parsed = text.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.json_object_keys("t").alias("keys"),
+                    F.rtrim(F.col("t"), F.lit(" \t\r\n")).endswith("}").alias("closed"),
+                    F.from_json("t", EVENT_SCHEMA).alias("typed"),
+                    F.from_json("t", RAW_EVENT_SCHEMA).alias("raw"),
+                )
+            )
+        )
+    ).where(F.col("keys").isNotNull() & F.col("closed"))
     aggs = []
     for f in EVENT_FIELDS:
         present = F.array_contains("keys", f)
@@ -135,7 +143,7 @@ def event_lag_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def message_quality_flags(messages: DataFrame) -> DataFrame:
     """Per message: partition, offset, timestamp, value and its reject reason (NULL if accepted)."""
-    text = payload_text(F.col("value"))
-    obj = is_json_object(text)
-    event_id = F.when(obj, F.from_json(text, EVENT_SCHEMA)["id"])
-    return messages.select("partition", "offset", "timestamp", "value", reject_reason(obj, event_id).alias("reason"))
+    decoded = decode_messages(messages, keep=("partition", "offset", "timestamp", "value"))
+    return decoded.select(
+        "partition", "offset", "timestamp", "value", reject_reason(F.col("is_object"), F.col("id")).alias("reason")
+    )
