@@ -103,13 +103,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class Warehouse:
     """The seven star tables (plus rejects and a load log) under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = dict(base or {})
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str = "warehouse") -> "Warehouse":
-        return cls(spark, fresh_folder(spark, purpose))
+    def fresh(cls, spark: SparkSession, purpose: str = "warehouse", base: dict[str, str] | None = None) -> "Warehouse":
+        return cls(spark, fresh_folder(spark, purpose), base)
+
+    def attach(self, base: dict[str, str]) -> None:
+        """Use existing Parquet tables (table -> path) as a read-only base layer.
+
+        Reads return the base rows plus this warehouse's own appended rows; loads
+        only ever append to the warehouse's own folder, so an exported star can
+        be loaded onto without copying it.
+        """
+        self.base.update(base)
+        self.ensure_tables()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -118,7 +129,12 @@ class Warehouse:
         return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(STAR_SCHEMAS[table]).parquet(self.path(table))
+        schema = STAR_SCHEMAS[table]
+        own = self.spark.read.schema(schema).parquet(self.path(table))
+        if table not in self.base:
+            return own
+        base = self.spark.read.schema(schema).parquet(self.base[table])
+        return base.unionByName(own)
 
     def read_rejects(self) -> DataFrame:
         schema = T.StructType(REJECT_SCHEMA.fields + [T.StructField("batch_id", T.StringType())])
@@ -404,6 +420,22 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+EXPORT_NAMES = {
+    "dim_date": "wh_date",
+    "dim_product": "wh_product",
+    "dim_store": "wh_store",
+    "dim_location": "wh_location",
+    "dim_device": "wh_device",
+    "dim_referrer": "wh_referrer",
+    "fact_product_view": "wh_view",
+}
+
+
+def stored_star_paths(folder: str) -> dict[str, str]:
+    """Paths of an exported star (``wh_*.parquet`` files) by warehouse table name."""
+    return {t: f"{folder.rstrip('/')}/{n}.parquet" for t, n in EXPORT_NAMES.items()}
+
+
 def read_stored_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """An exported star (``wh_*.parquet`` files) as warehouse table name -> DataFrame."""
     names = {

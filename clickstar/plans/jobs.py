@@ -27,6 +27,7 @@ from clickstar.operators.warehouse import (
     fact_rows,
     read_stored_star,
     resolve_dim_keys,
+    stored_star_paths,
 )
 from clickstar.plans import reports as R
 from clickstar.schemas import FACT_COLUMNS, MESSAGE_ORDER, STAR_TABLES
@@ -61,7 +62,7 @@ def _loaded(spark: SparkSession, d: str, initial: bool = False):
     if initial:
         wh.ensure_tables()
     else:
-        wh.import_tables(read_stored_star(spark, d))
+        wh.attach(stored_star_paths(d))
     result = StarLoader(wh).load(read_messages(spark, d), batch_id=0)
     return wh, result
 
