@@ -27,7 +27,7 @@ from clickstar.operators.dedup import first_per_id
 from clickstar.operators.dimensions import DIMENSIONS, candidates
 from clickstar.operators.enrich import enrich_events
 from clickstar.sources.tables import spread
-from clickstar.schemas import FACT_COLUMNS, MESSAGE_ORDER, REJECT_SCHEMA, STAR_SCHEMAS, STAR_TABLES, struct_of
+from clickstar.schemas import MESSAGE_ORDER, REJECT_SCHEMA, STAR_SCHEMAS, STAR_TABLES, struct_of
 
 FACT = "fact_product_view"
 REJECTS = "rejected_events"
