@@ -60,21 +60,40 @@ def _duplicate_keys(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per rule with its violation count (every rule present, 0 when clean)."""
+    """One row per rule with its violation count (every rule present, 0 when clean).
+
+    Each table's not-null rules are counted in one aggregation. All six foreign
+    keys are checked in one pass over the fact: a grouping-sets aggregation
+    reduces it to one row per key value, and only those rows meet the dimensions.
+    """
     parts = []
+    not_null = {}
+    for t, c in NOT_NULL:
+        not_null.setdefault(t, []).append(c)
     for t, pk in PRIMARY_KEYS.items():
+        rules = [(f"pk_not_null:{t}", pk)] + [(f"not_null:{t}.{c}", c) for c in not_null.get(t, [])]
+        counts = tables[t].agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, (_, c) in enumerate(rules)])
+        parts.append(
+            counts.select(
+                F.explode(
+                    F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"n{i}").cast("long").alias("violations")) for i, (r, _) in enumerate(rules)])
+                ).alias("r")
+            ).select("r.*")
+        )
         parts.append(_rule(f"pk_unique:{t}", _duplicate_keys(tables[t], [pk])))
-        parts.append(_rule(f"pk_not_null:{t}", tables[t].agg(F.count_if(F.col(pk).isNull()).alias("violations"))))
     for t, cols in NATURAL_KEYS.items():
         parts.append(_rule(f"nk_unique:{t}", _duplicate_keys(tables[t], cols)))
-    for t, c in NOT_NULL:
-        parts.append(_rule(f"not_null:{t}.{c}", tables[t].agg(F.count_if(F.col(c).isNull()).alias("violations"))))
     fact = tables["wh_view"]
-    for col, dim in FOREIGN_KEYS:
-        # Aggregate the fact by key first, so only one row per key value meets the dimension.
-        per_key = fact.where(F.col(col).isNotNull()).groupBy(col).count()
+    fk_cols = [c for c, _ in FOREIGN_KEYS]
+    per_key = fact.groupingSets([[c] for c in fk_cols], *fk_cols).agg(
+        F.grouping_id(*fk_cols).alias("_g"), F.count(F.lit(1)).alias("count")
+    )
+    for i, (col, dim) in enumerate(FOREIGN_KEYS):
+        # Grouping id has a 0 bit for the one column grouped on in this set.
+        gid = (1 << len(fk_cols)) - 1 - (1 << (len(fk_cols) - 1 - i))
+        rows = per_key.where((F.col("_g") == gid) & F.col(col).isNotNull()).select(col, "count")
         keys = tables[dim].select(F.col(PRIMARY_KEYS[dim]).alias(col))
-        missing = per_key.join(keys, col, "left_anti")
+        missing = rows.join(keys, col, "left_anti")
         parts.append(_rule(f"fk:{col}", missing.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations"))))
     out = parts[0]
     for p in parts[1:]:
