@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickstar.llm.mixing import in_training_order, mix_sources
 from clickstar.llm.packing import pack_sequences
+from clickstar.llm.repeats import remove_repeats
 from clickstar.llm.sharding import assign_shards
 
 SHARD_BYTES = 64 << 20
@@ -28,3 +29,8 @@ def pack_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document the training mix takes, and when, in training order."""
     return in_training_order(mix_sources(_table(spark, tables_dir, "documents")))
+
+
+def remove_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur more than once, and what is left."""
+    return remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")

@@ -47,7 +47,7 @@ def assign_shards(documents: DataFrame, max_bytes: int, levels: int = 10) -> Dat
         at = above.withColumn("_at", F.expr(f"shiftright(_cell, {depth} - depth)"))
         sums = at.groupBy("depth", "_at").agg(F.sum("b").alias("shard_bytes"), F.sum("n").alias("shard_documents"))
         fits = (F.col("shard_bytes") <= max_bytes) | (F.col("shard_documents") == 1)
-        leaf = at.join(sums.where(fits), ["depth", "_at"]).groupBy("_cell").agg(F.min_by(F.struct("depth", "_at", "shard_bytes", "shard_documents"), "depth").alias("_leaf"))
+        leaf = at.join(sums.where(fits).hint("merge"), ["depth", "_at"]).groupBy("_cell").agg(F.min_by(F.struct("depth", "_at", "shard_bytes", "shard_documents"), "depth").alias("_leaf"))
         leaf = scratch.save(leaf, f"directory-{depth}")
         open_ = open_.withColumn("_cell", _prefix(depth))
         placed.append(open_.join(leaf, "_cell").select("doc_id", "n_bytes", _name("_leaf.depth", "_leaf._at").alias("shard"), "_leaf.depth", "_leaf.shard_bytes", "_leaf.shard_documents"))
