@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickstar.llm.line_quality import score_quality
 from clickstar.llm.mixing import in_training_order, mix_sources
+from clickstar.llm.near_duplicates import near_duplicates
 from clickstar.llm.packing import pack_sequences
 from clickstar.llm.repeats import remove_repeats
 from clickstar.llm.sharding import assign_shards
+from clickstar.llm.toxicity import score_toxicity
 
 SHARD_BYTES = 64 << 20
 
@@ -34,3 +37,18 @@ def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document lies in 400-byte strings that occur more than once, and what is left."""
     return remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents share four fifths of their four-word shingles, directly or through others."""
+    return near_duplicates(_table(spark, tables_dir, "documents"), words=4)
+
+
+def score_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good text."""
+    return score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def score_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

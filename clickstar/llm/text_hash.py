@@ -20,8 +20,10 @@ _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 #: Space and the control characters 0x09 to 0x0D separate words.
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+#: All ASCII characters but letters; bytes of other characters count as letters.
+NOT_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -77,10 +79,10 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = 1 << 20) -> Iterator[tuple[i
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, separates: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each text's first word (one more entry than texts)."""
     inside = np.zeros(data.size + 2, dtype=bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~separates[data]
     edge = np.zeros(data.size + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
@@ -90,7 +92,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word with A-Z lower-cased, and the index of each text's first word."""
-    data = _LOWER[data]
+    data = LOWER[data]
     starts, ends, first = word_spans(data, offsets)
     return RangeHasher(data)(starts, ends), first
 
