@@ -174,9 +174,8 @@ def score_toxicity(
     chosen = scratch.save(copies.groupBy("copy").agg(F.min(F.struct("doc_id", "label")).alias("one")).select("one.*"), "training")
     sample = texts.join(F.broadcast(chosen), "doc_id").select("label", "text")
     counted = sample.mapInArrow(_count, "feature long, root long, texts long, toxic double").groupBy("feature", "root").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    rate = (F.col("toxic") + 0.05) / (F.col("texts") + 0.5)
     n_toxic, share = chosen.agg(F.sum("label"), F.avg("label")).first()
-    telling = counted.where(F.col("toxic") >= max(3, (n_toxic or 0) / 100)).where(rate > 0.8).orderBy(F.desc("toxic"), "feature").limit(max_vocabulary)
+    telling = counted.where(F.col("toxic") >= max(3, (n_toxic or 0) / 50)).where("toxic >= 0.98 * texts").orderBy(F.desc("toxic"), "feature").limit(max_vocabulary)
     lexicon = insult_hashes() | {r.feature: r.root for r in telling.collect()}
     common = [r.feature for r in counted.where("texts >= 20 AND toxic < texts / 2").orderBy(F.desc("texts"), "feature").limit(max_vocabulary // 10).collect()]
     vocabulary = np.array([*lexicon, *(f for f in common if f not in lexicon)], dtype=np.int64).view(np.uint64)
