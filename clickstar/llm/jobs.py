@@ -8,8 +8,10 @@ from clickstar.llm.line_quality import score_quality
 from clickstar.llm.mixing import in_training_order, mix_sources
 from clickstar.llm.near_duplicates import near_duplicates
 from clickstar.llm.packing import pack_sequences
+from clickstar.llm.permutation_index import nearest_neighbours
 from clickstar.llm.repeats import remove_repeats
 from clickstar.llm.sharding import assign_shards
+from clickstar.llm.similar_vectors import similar_vectors
 from clickstar.llm.toxicity import score_toxicity
 
 SHARD_BYTES = 64 << 20
@@ -52,3 +54,14 @@ def score_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic."""
     return score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def nearest_neighbours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest others of every fiftieth embedding."""
+    embeddings = _table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"))
+
+
+def similar_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which embeddings of one label point the same way, directly or through others."""
+    return similar_vectors(_table(spark, tables_dir, "embeddings"))

@@ -67,12 +67,13 @@ def mix_sources(
     document is due: (position from 0 to 1, words taken then). Only the document at which a source reaches its
     target is taken in part. Texts that are NULL or blank have size 0 and take up no room; repeated rows count
     each. The list of sources and their totals pass through the driver; documents do not.
-    ``carry`` names further columns to keep.
+    ``carry`` names further columns to keep; for these, the documents must be stored rows that read alike twice.
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "mixing")
     words = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
-    sizes = documents.select("doc_id", "source", words.alias("size"), *carry, F.monotonically_increasing_id().alias("_row"))
+    rows = documents.withColumn("_row", F.monotonically_increasing_id())
+    sizes = rows.select("doc_id", "source", words.alias("size"), "_row")
     sizes = scratch.save(sizes.withColumn("_random", F.xxhash64("doc_id")), "sizes")
     totals = sorted(((r[0], r[1]) for r in sizes.groupBy("source").agg(F.sum("size")).collect()), key=lambda r: (r[0] is None, r[0]))
     schedules = [schedule_of(rank) for rank in range(len(totals))]
@@ -86,7 +87,8 @@ def mix_sources(
     uses = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), _use), lambda u: u.due < F.col("target"))
     placed = placed.withColumn("uses", F.transform(uses, lambda u: F.struct(_position(u.due).alias("position"), u.words.alias("words"))))
     taken = F.aggregate("uses", F.lit(0).cast("long"), lambda total, u: total + u.words)
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "uses", *carry)
+    mixed = placed.select("_row", "doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "uses")
+    return mixed.join(rows.select("_row", *carry), "_row").drop("_row") if carry else mixed.drop("_row")
 
 
 def _use(epoch):

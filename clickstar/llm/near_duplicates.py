@@ -117,7 +117,8 @@ def near_duplicates(
     least ``percent`` hundredths of those that either has. ``component_id`` is the smallest doc_id that links lead
     to, and ``kept`` marks the document that has it; where an id repeats, one of its rows is kept. A text with
     fewer words than a shingle has its whole sequence as one; without words (NULL, blank) it has none and
-    links with nothing. ``carry`` names further columns to keep.
+    links with nothing. ``carry`` names further columns to keep. Documents
+    must be stored rows that read alike twice.
 
     A pair at exactly 80 % agrees in fewer than 16 of 32 coordinates about once in 100,000 times.
     """

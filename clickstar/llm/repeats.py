@@ -163,7 +163,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, gram: int = 64, carr
     starts anywhere else in the table, in the same text too; overlapping copies count. Every copy goes, the first
     as well. ``n_spans`` counts maximal runs of removed bytes, ``kept`` holds the bytes left, end to end, and
     ``kept_sha256`` their digest. A cut can fall inside a character. Repeated rows are copies of each other.
-    ``carry`` names further columns to keep. Strings are compared by two 64-bit hashes.
+    ``carry`` names further columns to keep. Documents
+    must be stored rows that read alike twice. Strings are compared by two 64-bit hashes.
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "repeats")
