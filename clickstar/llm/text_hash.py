@@ -63,7 +63,7 @@ class RangeHasher:
         return mix((self._sums[length:] - self._sums[:n]) * self._inverse[:n])
 
 
-def text_chunks(texts: pa.Array, chunk_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array, chunk_bytes: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) of runs of texts of about ``chunk_bytes``; NULL counts as empty.
 
     A text is never cut, so one longer than the limit is a chunk of its own.
