@@ -3,6 +3,8 @@
 import os
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from clickstar.operators.compaction import compact_partitions
@@ -59,3 +61,28 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf0001):
     per_day = {r["event_date"]: r["rows"] for r in out.collect()}
     want = {r[0]: r[1] for r in wh.read(FACT).groupBy("event_date").count().collect()}
     assert per_day == want
+
+
+def test_jdbc_write_refuses_text_that_its_column_would_cut(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    create_star_tables(spark, url, DERBY, ["dim_referrer"])
+    schema = STAR_SCHEMAS["dim_referrer"]
+    fits = spark.createDataFrame([(1, "x" * 1000)], schema)
+    assert write_if_absent(fits, url, "dim_referrer", "referrer_key", DERBY) == 1
+    with pytest.raises(ValueError, match="1500 characters"):
+        write_if_absent(spark.createDataFrame([(2, "x" * 1500)], schema), url, "dim_referrer", "referrer_key", DERBY)
+    assert read_jdbc_table(spark, url, "dim_referrer", "referrer_key", 2, DERBY, schema).count() == 1
+
+
+def test_jdbc_write_commits_per_partition_and_a_replay_repairs_it(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    create_star_tables(spark, url, DERBY, ["dim_store"])
+    schema = STAR_SCHEMAS["dim_store"]
+    write_if_absent(spark.createDataFrame([(100, "7")], schema), url, "dim_store", "store_key", DERBY)
+    rows = [(i, str(i)) for i in range(40)]
+    # A second key for store "7" breaks the unique rule of one partition only.
+    with pytest.raises(Exception, match="duplicate key value"):
+        write_if_absent(spark.createDataFrame(rows, schema), url, "dim_store", "store_key", DERBY)
+    write_if_absent(spark.createDataFrame([r for r in rows if r[0] != 7], schema), url, "dim_store", "store_key", DERBY)
+    stored = {r["store_id"] for r in read_jdbc_table(spark, url, "dim_store", "store_key", 2, DERBY, schema).collect()}
+    assert stored == {str(i) for i in range(40)}
