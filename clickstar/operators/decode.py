@@ -21,15 +21,14 @@ def payload_text(value: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object (nothing but white space after it)."""
-    return F.json_object_keys(text).isNotNull() & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    """True when ``text`` is exactly one JSON object, by the rules of the JSON standard.
 
-
-def decode_payload(text: Column) -> list[Column]:
-    """The 16 event fields of a payload text, NULL unless it is one JSON object."""
-    data = F.from_json(text, EVENT_SCHEMA)
-    obj = is_json_object(text)
-    return [F.when(obj, data[name]).alias(name) for name in EVENT_FIELDS]
+    Read as an array's only element, it leaves no room for text after the object.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string, string>>", strict)
+    objects = F.aggregate(elements, F.lit(0), lambda n, element: n + F.when(element.isNull(), 2).otherwise(1))
+    return F.coalesce(objects == 1, F.lit(False))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -71,8 +70,3 @@ def rejected_events(messages: DataFrame) -> DataFrame:
     return decoded.select(
         "partition", "offset", "value", reject_reason(F.col("is_object"), F.col("id")).alias("reason")
     ).where(F.col("reason").isNotNull())
-
-
-def accepted_events(decoded: DataFrame) -> DataFrame:
-    """Decoded messages that carry an id (repeats included)."""
-    return decoded.where(F.col("id").isNotNull())
