@@ -180,6 +180,8 @@ def _member_text(name: str):
     dim = BY_NAME[name]
     if name == "dim_date":
         return F.col("date_key").cast("string")
+    if len(dim.natural) == 1:
+        return F.col(dim.natural[0]).cast("string")
     return natural_key_text(*[F.col(c) for c in dim.natural])
 
 
@@ -265,7 +267,7 @@ def star_reload_check_job(spark, d):
     for t in STAR_TABLES:
         natural = ["view_id"] if t == FACT else list(BY_NAME[t].natural)
         df = wh.read(t)
-        dups = df.groupBy(*natural).count().where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("duplicate_keys"))
+        dups = df.dropna(subset=natural).groupBy(*natural).count().where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("duplicate_keys"))
         parts.append(
             dups.select(
                 F.lit(t).alias("table_name"),
