@@ -65,13 +65,20 @@ def build_threads(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     found = asks.join(first, F.col("q.key") == F.col("key")).where("original < at")
     parents = found.groupBy("at.message_id").agg(F.max_by("original.message_id", F.struct("q.length", "key")).alias("parent_id"))
     links = scratch.save(parsed.select("message_id").join(parents, "message_id", "left"), "links")
-    up = links.select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("thread_id"), F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"))
+    up = links.select(
+        "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("thread_id"),
+        F.col("parent_id").isNotNull().cast("int").alias("depth"), F.col("parent_id").isNotNull().alias("open"),
+    )
     for k in itertools.count():
         up = scratch.save(up, f"up-{k}")
-        above = up.where("depth > 0").select(F.col("message_id").alias("_id"), F.col("thread_id").alias("_up"), F.col("depth").alias("_more"))
-        if up.join(above, F.col("thread_id") == F.col("_id"), "left_semi").isEmpty():
+        if up.where("open").isEmpty():
             break
-        higher = up.join(above, F.col("thread_id") == F.col("_id"), "left")
-        up = higher.select("message_id", "parent_id", F.coalesce("_up", "thread_id").alias("thread_id"), (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"))
+        # Each round doubles how far up a message sees; those that see their thread's start are done.
+        above = up.where("depth > 0").select(F.col("message_id").alias("_id"), F.col("thread_id").alias("_up"), F.col("depth").alias("_more"), F.col("open").alias("_open"))
+        higher = up.where("open").join(above, F.col("thread_id") == F.col("_id"), "left").select(
+            "message_id", "parent_id", F.coalesce("_up", "thread_id").alias("thread_id"),
+            (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"), F.coalesce("_open", F.lit(False)).alias("open"),
+        )
+        up = up.where("NOT open").unionByName(higher)
     columns = ["thread_id", "depth", "message_id", "parent_id", "sent", "text", *carry]
     return parsed.select("message_id", "sent", "text", *carry).join(up, "message_id").select(columns).orderBy("thread_id", "depth", "sent", "message_id")
