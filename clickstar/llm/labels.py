@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.llm.sampling import bounded_sample
+
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """True for the third of documents whose labels are never learned from."""
@@ -14,4 +16,5 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 def training_labels(labels: DataFrame, label: str, limit: int) -> DataFrame:
     """(doc_id, label) of at most ``limit`` labelled documents outside the held-out third, in hash order."""
     usable = labels.where(~is_held_out() & F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
-    return usable.groupBy("doc_id").agg(F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    usable = usable.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    return bounded_sample(usable, "doc_id", limit)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.llm.labels import is_held_out, training_labels
+from clickstar.llm.sampling import bounded_sample
 from clickstar.llm.scratch import Scratch
 from clickstar.llm.text_hash import LOWER, NOT_LETTER, RangeHasher, shingle_sets, text_chunks, word_spans
 
@@ -174,6 +175,7 @@ def score_toxicity(
     chosen = scratch.save(copies.groupBy("copy").agg(F.min(F.struct("doc_id", "label")).alias("one")).select("one.*"), "training")
     sample = texts.join(F.broadcast(chosen), "doc_id").select("label", "text")
     counted = sample.mapInArrow(_count, "feature long, root long, texts long, toxic double").groupBy("feature", "root").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counted = scratch.save(counted, "features")
     n_toxic, share = chosen.agg(F.sum("label"), F.avg("label")).first()
     telling = counted.where(F.col("toxic") >= max(3, (n_toxic or 0) / 50)).where("toxic >= 0.98 * texts").orderBy(F.desc("toxic"), "feature").limit(max_vocabulary)
     lexicon = insult_hashes() | {r.feature: r.root for r in telling.collect()}
@@ -190,7 +192,7 @@ def score_toxicity(
     bits = np.array([[r.votes >> k & 1 for k in range(VOTERS)] for r in patterns], dtype=np.float64).reshape(-1, VOTERS)
     posterior = label_model(bits, np.array([r["count"] for r in patterns], dtype=np.float64), share or 0.0)
     posterior = {r.votes: p for r, p in zip(patterns, posterior)}
-    learned = seen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training).collect()
+    learned = bounded_sample(seen.select("doc_id", "entries", "votes"), "doc_id", max_training, sum(r["count"] for r in patterns)).collect()
     theta = fit_linear([r.entries for r in learned], np.array([posterior[r.votes] for r in learned]), vocabulary.size)
 
     scored = seen.mapInArrow(_weigh(theta, same), f"{schema}, score double")

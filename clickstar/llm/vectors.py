@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.llm.sampling import bounded_sample
+
 
 def usable(embedding: str = "embedding") -> Column:
     """True for vectors with a direction: not NULL, every part finite, not all zero."""
@@ -16,7 +18,7 @@ def usable(embedding: str = "embedding") -> Column:
 
 def sample_vectors(embeddings: DataFrame, size: int) -> np.ndarray:
     """At most ``size`` vectors in hash order of their ids, scaled to length one."""
-    rows = embeddings.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size).select("embedding").collect()
+    rows = bounded_sample(embeddings, "vec_id", size).select("embedding").collect()
     return unit(np.array([r.embedding for r in rows], dtype=np.float64)) if rows else np.zeros((0, 1))
 
 

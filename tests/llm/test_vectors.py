@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickstar.llm.permutation_index import nearest_neighbours
+from clickstar.llm.sampling import bounded_sample
 from clickstar.llm.similar_vectors import similar_vectors
 
 
@@ -46,3 +48,11 @@ def test_links_match_all_pairs(spark, table):
         group = np.minimum(group, np.where(linked, group, 9999).min(axis=1))
     expected = {i: (int(linked[i].sum()), int(group[i]), bool(group[i] == i)) for i in range(600)} | {i: (0, i, True) for i, _, _ in odd}
     assert out == expected
+
+
+def test_bounded_samples_are_the_smallest_hashes(spark):
+    rows = spark.range(5_000).withColumnRenamed("id", "vec_id")
+    hashed = sorted(rows.select(F.xxhash64("vec_id").alias("h"), "vec_id").collect())
+    for size in (10, 2_000, 6_000):
+        got = [r.vec_id for r in bounded_sample(rows, "vec_id", size).collect()]
+        assert got == [r.vec_id for r in hashed[:size]]
