@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
+from urllib.parse import quote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +126,10 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def batch_path(self, table: str, run: str, batch_id: str) -> str:
+        """Where one batch of one run keeps its rows of ``table``; other runs never write there."""
+        return f"{self.path(table)}/run={quote(run, safe='')}/batch_id={quote(batch_id, safe='')}"
+
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
 
@@ -137,11 +142,11 @@ class Warehouse:
         return base.unionByName(own)
 
     def read_rejects(self) -> DataFrame:
-        schema = T.StructType(REJECT_SCHEMA.fields + [T.StructField("batch_id", T.StringType())])
+        schema = T.StructType(REJECT_SCHEMA.fields + [T.StructField("run", T.StringType()), T.StructField("batch_id", T.StringType())])
         return self.spark.read.schema(schema).parquet(self.path(REJECTS))
 
     def read_load_log(self) -> DataFrame:
-        schema = struct_of(LOAD_LOG_SCHEMA + ", batch_id STRING")
+        schema = struct_of(LOAD_LOG_SCHEMA + ", run STRING, batch_id STRING")
         return self.spark.read.schema(schema).parquet(self.path(LOAD_LOG))
 
     def ensure_tables(self) -> None:
@@ -259,7 +264,11 @@ class StarLoader:
         df.write.parquet(path)
         return self.warehouse.spark.read.schema(df.schema).parquet(path)
 
-    def load(self, messages: DataFrame, batch_id=0, ingested_at: datetime | None = None) -> LoadResult:
+    def load(self, messages: DataFrame, batch_id, ingested_at: datetime | None = None, run: str = "batch") -> LoadResult:
+        """Load one batch. ``run`` and ``batch_id`` name it: loading that name again is a replay of the same messages.
+
+        A replay replaces only its own rejects, and its line in the load log stays as first written.
+        """
         wh = self.warehouse
         wh.ensure_tables()
         batch_id = str(batch_id)
@@ -270,14 +279,14 @@ class StarLoader:
             accepted = batch.where(F.col("id").isNotNull())
             # Rejects, new members and the batch's first message per id do not depend on each other.
             message_counts, news, flagged = run_concurrently(
-                lambda: self._write_rejects(batch, batch_id),
+                lambda: self._write_rejects(batch, run, batch_id),
                 lambda: self._stage_new_members(accepted, batch_id),
                 lambda: self._stage_first_messages(accepted, batch_id),
             )
             self._phase("rejects", batch_id)
             new_members = self._load_dimensions(news)
             self._phase("dimensions", batch_id)
-            counts = self._load_facts(flagged, batch_id, ingested_at, message_counts)
+            counts = self._load_facts(flagged, run, batch_id, ingested_at, message_counts)
             self._phase("facts", batch_id)
             return LoadResult(batch_id, counts, new_members)
         finally:
@@ -291,14 +300,12 @@ class StarLoader:
             fs.delete(p, True)
         self._made = []
 
-    def _write_rejects(self, batch: DataFrame, batch_id: str) -> dict:
+    def _write_rejects(self, batch: DataFrame, run: str, batch_id: str) -> dict:
         """Write this batch's rejects (replacing an earlier attempt's) and count messages by outcome."""
         rejects = batch.where(F.col("id").isNull()).select(
             "partition", "offset", F.col("reject_value").alias("value"), "reason"
         )
-        rejects.hint("rebalance").write.mode("overwrite").parquet(
-            f"{self.warehouse.path(REJECTS)}/batch_id={batch_id}"
-        )
+        rejects.hint("rebalance").write.mode("overwrite").parquet(self.warehouse.batch_path(REJECTS, run, batch_id))
         r = batch.agg(
             F.count(F.lit(1)).alias("input"),
             F.count_if(F.col("reason") == MALFORMED).alias("malformed"),
@@ -365,7 +372,7 @@ class StarLoader:
         flagged = first.join(existing.withColumn("stored", F.lit(True)), "id", "left")
         return self._staged(flagged, batch_id, "first")
 
-    def _load_facts(self, flagged, batch_id, ingested_at, message_counts) -> dict:
+    def _load_facts(self, flagged, run, batch_id, ingested_at, message_counts) -> dict:
         wh = self.warehouse
 
         def stats():
@@ -383,15 +390,23 @@ class StarLoader:
         def write_log(counts):
             order = ["input", "malformed", "missing_id", "accepted", "already_stored", "added", "repeats"]
             log = wh.spark.createDataFrame([[counts[k] for k in order]], struct_of(LOAD_LOG_SCHEMA))
-            log.coalesce(1).write.mode("overwrite").parquet(f"{wh.path(LOAD_LOG)}/batch_id={batch_id}")
+            log.coalesce(1).write.mode("overwrite").parquet(wh.batch_path(LOAD_LOG, run, batch_id))
 
         counts = dict(message_counts)
         counts.update(stats().asDict())
         counts["repeats"] = counts["accepted"] - counts["already_stored"] - counts["added"]
-        # The staged rows no longer depend on the fact table, so the log and the append can overlap.
-        run_concurrently(append, lambda: write_log(counts))
+        # The log comes first: after a failure past this point, the replay finds the facts stored and counts none as added.
+        if not self._is_logged(run, batch_id):
+            write_log(counts)
+        if counts["added"]:
+            append()
         return counts
 
+    def _is_logged(self, run: str, batch_id: str) -> bool:
+        wh = self.warehouse
+        path = wh.batch_path(LOAD_LOG, run, batch_id)
+        return path_exists(wh.spark, path) and not wh.spark.read.schema(LOAD_LOG_SCHEMA).parquet(path).isEmpty()
+
 
 # Columns of all six dimensions, so new members of every dimension fit in one staged table.
 _WIDE = [("dimension", T.StringType()), ("key", T.LongType()), ("date_key", T.IntegerType())] + [

@@ -78,8 +78,8 @@ def rejected_events_job(spark, d):
     """Rejects written to a quarantine table per batch id, then read back."""
     wh = Warehouse.fresh(spark, "quarantine")
     rej = rejected_events(read_messages(spark, d))
-    rej.write.mode("overwrite").parquet(f"{wh.path('rejected_events')}/batch_id=0")
-    return wh.read_rejects().drop("batch_id")
+    rej.write.mode("overwrite").parquet(wh.batch_path("rejected_events", "batch", "0"))
+    return wh.read_rejects().drop("run", "batch_id")
 
 
 def _enriched_columns(spark, d, cols):
@@ -173,7 +173,7 @@ def _table_counts(spark, wh) -> DataFrame:
 
 def load_reconciliation_job(spark, d):
     wh, _ = _loaded(spark, d)
-    return wh.read_load_log().drop("batch_id")
+    return wh.read_load_log().drop("run", "batch_id")
 
 
 def _member_text(name: str):

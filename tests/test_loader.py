@@ -61,7 +61,7 @@ def test_first_message_order_within_batch(spark):
         record(event("x", "ip9", "de", "none", ts=None), offset=1),
         record(event("x", "ip9", "de", "early", ts=100), offset=2),
     ]
-    StarLoader(wh).load(messages(spark, rows))
+    StarLoader(wh).load(messages(spark, rows), batch_id=1)
     fact = wh.read(FACT).collect()
     assert len(fact) == 1 and fact[0]["time_stamp"] == 100
 
@@ -76,5 +76,18 @@ def test_taken_surrogate_key_fails_the_load(spark):
         wh.path("dim_product")
     )
     with pytest.raises(SurrogateKeyCollision):
-        StarLoader(wh).load(messages(spark, [record(event("z", "ip", "de", "p-new"))]))
+        StarLoader(wh).load(messages(spark, [record(event("z", "ip", "de", "p-new"))]), batch_id=1)
     assert wh.read(FACT).count() == 0
+
+
+def test_runs_keep_their_own_rejects_and_log(spark):
+    wh = Warehouse.fresh(spark, "test")
+    # Made-up broken payloads; both runs number their batches from 0.
+    first = messages(spark, [record("{one", offset=1), record(event("a", "ip1", "de", "p1"), offset=2)])
+    second = messages(spark, [record("{two", offset=3)])
+    StarLoader(wh).load(first, batch_id=0, run="a/1")
+    StarLoader(wh).load(second, batch_id=0, run="b")
+    for _ in range(2):
+        assert {(r["run"], r["offset"]) for r in wh.read_rejects().collect()} == {("a/1", 1), ("b", 3)}
+        assert {(r["run"], r["added"]) for r in wh.read_load_log().collect()} == {("a/1", 1), ("b", 0)}
+        StarLoader(wh).load(first, batch_id=0, run="a/1")

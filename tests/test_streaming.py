@@ -41,7 +41,7 @@ def test_stream_in_one_batch_equals_batch_load(spark, sf0001):
     folder = _topic_files(spark, sf0001, 1)
     streamed, batch = _seeded(spark, sf0001), _seeded(spark, sf0001)
     run_until_caught_up(topic_files_stream(spark, folder), streamed, _folder("cp"))
-    StarLoader(batch).load(read_messages(spark, sf0001))
+    StarLoader(batch).load(read_messages(spark, sf0001), batch_id=1)
     cols = [c for c in FACT_COLUMNS if c != "ingested_at"]
     assert _rows(streamed.read(FACT).select(*cols)) == _rows(batch.read(FACT).select(*cols))
 
@@ -62,7 +62,7 @@ def test_resume_after_failure_between_dimensions_and_facts(spark, sf0001):
     run_until_caught_up(source, wh, cp)
     counts = {t: wh.read(t).count() for t in ["dim_product", "dim_location", "dim_device", FACT]}
     once = _seeded(spark, sf0001)
-    StarLoader(once).load(read_messages(spark, sf0001))
+    StarLoader(once).load(read_messages(spark, sf0001), batch_id=1)
     assert counts == {t: once.read(t).count() for t in counts}
     assert wh.read(FACT).groupBy("view_id").count().where("count > 1").count() == 0
 
@@ -137,3 +137,13 @@ def test_running_top_products_equals_recount(spark, sf0001):
 def test_topic_subscription_has_no_defaults(spark):
     with pytest.raises(ValueError):
         topic_stream(spark, "", "views", {})
+
+
+def test_new_checkpoint_keeps_earlier_rejects(spark, sf0001):
+    source = topic_files_stream(spark, _topic_files(spark, sf0001, 1))
+    wh = _seeded(spark, sf0001)
+    run_until_caught_up(source, wh, _folder("cp"))
+    once = wh.read_rejects().count()
+    run_until_caught_up(source, wh, _folder("cp"))
+    assert once > 0 and wh.read_rejects().count() == 2 * once
+    assert wh.read_load_log().select("run").distinct().count() == 2
