@@ -33,6 +33,7 @@ from clickstar.schemas import MESSAGE_ORDER, REJECT_SCHEMA, STAR_SCHEMAS, STAR_T
 FACT = "fact_product_view"
 REJECTS = "rejected_events"
 STAGING = "_staging"
+VERSIONS = "_versions"
 LOAD_LOG = "load_log"
 LOAD_LOG_SCHEMA = "input BIGINT, malformed BIGINT, missing_id BIGINT, accepted BIGINT, already_stored BIGINT, added BIGINT, repeats BIGINT"
 
@@ -124,7 +125,24 @@ class Warehouse:
         self.ensure_tables()
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The folder that holds the table now."""
+        versions = self._versions(table)
+        return f"{self.root}/{versions[-1] if versions else table}"
+
+    def _versions(self, table: str) -> list[str]:
+        """Folders that replaced the table's first one, oldest first; each is the name of an empty marker file."""
+        fs, p = _fs(self.spark, f"{self.root}/{VERSIONS}/{table}")
+        return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+
+    def new_version(self, table: str) -> str:
+        """A name for a folder that may replace the table's current one."""
+        return f"{table}-{len(self._versions(table)) + 1:08d}-{uuid.uuid4().hex}"
+
+    def switch(self, table: str, version: str) -> None:
+        """Make the folder ``version`` the table, in one step: readers find either the old folder or the new one."""
+        fs, p = _fs(self.spark, f"{self.root}/{VERSIONS}/{table}/{version}")
+        if not fs.createNewFile(p):
+            raise RuntimeError(f"{version} was switched to before")
 
     def batch_path(self, table: str, run: str, batch_id: str) -> str:
         """Where one batch of one run keeps its rows of ``table``; other runs never write there."""

@@ -494,9 +494,7 @@ def stream_report_refresh_job(spark, d):
 def fact_compaction_job(spark, d, target_bytes: int | None = None):
     """Rewrite the stored fact's day partitions into few large files; rows per partition."""
     from clickstar.operators.compaction import DEFAULT_TARGET_BYTES, compact_partitions
-    from clickstar.schemas import STAR_SCHEMAS
 
     wh = Warehouse.fresh(spark, "compaction")
     wh.import_tables({FACT: read_stored_star(spark, d)[FACT]})
-    out = compact_partitions(spark, wh.path(FACT), STAR_SCHEMAS[FACT], target_bytes=target_bytes or DEFAULT_TARGET_BYTES)
-    return out
+    return compact_partitions(wh, target_bytes=target_bytes or DEFAULT_TARGET_BYTES)

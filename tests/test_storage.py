@@ -43,25 +43,41 @@ def test_jdbc_scan_is_split_independent_and_write_is_idempotent(spark, sf0001):
 
 
 def _files(path):
-    return sum(len([f for f in fs if f.endswith(".parquet")]) for root, _, fs in os.walk(path) if "_replaced" not in root)
+    return sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(path.replace("file:", "")))
 
 
-def test_compaction_keeps_rows_and_reduces_files(spark, sf0001):
+def test_compaction_keeps_rows_and_reduces_files(spark, sf0001, monkeypatch):
     wh = Warehouse.fresh(spark, "test")
     fact = read_stored_star(spark, sf0001)[FACT]
     wh.import_tables({FACT: fact})
     # Made-up extra files: append the same table again in many small pieces.
     wh.read(FACT).repartition(6).write.mode("append").partitionBy("event_date").parquet(wh.path(FACT))
-    path = wh.path(FACT).replace("file:", "")
     before_rows = _rows(wh.read(FACT))
-    before_files = _files(path)
-    out = compact_partitions(spark, wh.path(FACT), STAR_SCHEMAS[FACT])
-    assert _rows(wh.read(FACT)) == before_rows
-    assert _files(path) < before_files
+    before_files = _files(wh.path(FACT))
+    open_reader = wh.read(FACT)
+
+    # A failure made up for the test, after the rewrite and before the switch.
+    def stop(*_):
+        raise RuntimeError("stopped midway")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "switch", stop)
+        with pytest.raises(RuntimeError, match="stopped midway"):
+            compact_partitions(wh)
+    assert _rows(wh.read(FACT)) == before_rows and _files(wh.path(FACT)) == before_files
+
+    out = compact_partitions(wh)
+    assert _rows(wh.read(FACT)) == _rows(open_reader) == before_rows
+    assert _files(wh.path(FACT)) < before_files
     per_day = {r["event_date"]: r["rows"] for r in out.collect()}
     want = {r[0]: r[1] for r in wh.read(FACT).groupBy("event_date").count().collect()}
     assert per_day == want
 
+    # Later appends and compactions go on from the new files.
+    wh.append(FACT, fact.limit(5))
+    compact_partitions(wh)
+    assert wh.read(FACT).count() == len(before_rows) + 5
+
 
 def test_jdbc_write_refuses_text_that_its_column_would_cut(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
