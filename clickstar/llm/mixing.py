@@ -67,12 +67,13 @@ def mix_sources(
     document is due: (position from 0 to 1, words taken then). Only the document at which a source reaches its
     target is taken in part. Texts that are NULL or blank have size 0 and take up no room; repeated rows count
     each. The list of sources and their totals pass through the driver; documents do not.
-    ``carry`` names further columns to keep; for these, the documents must be stored rows that read alike twice.
+    ``carry`` names further columns to keep.
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "mixing")
     words = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
-    rows = documents.withColumn("_row", F.monotonically_increasing_id())
+    rows = documents.select(*dict.fromkeys(["doc_id", "source", "text", *carry]))
+    rows = scratch.save_numbered(rows) if carry else rows.withColumn("_row", F.monotonically_increasing_id())
     sizes = rows.select("doc_id", "source", words.alias("size"), "_row")
     sizes = scratch.save(sizes.withColumn("_random", F.xxhash64("doc_id")), "sizes")
     totals = sorted(((r[0], r[1]) for r in sizes.groupBy("source").agg(F.sum("size")).collect()), key=lambda r: (r[0] is None, r[0]))

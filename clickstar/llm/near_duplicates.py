@@ -117,14 +117,13 @@ def near_duplicates(
     least ``percent`` hundredths of those that either has. ``component_id`` is the smallest doc_id that links lead
     to, and ``kept`` marks the document that has it; where an id repeats, one of its rows is kept. A text with
     fewer words than a shingle has its whole sequence as one; without words (NULL, blank) it has none and
-    links with nothing. ``carry`` names further columns to keep. Documents
-    must be stored rows that read alike twice.
+    links with nothing. ``carry`` names further columns to keep.
 
     A pair at exactly 80 % agrees in fewer than 16 of 32 coordinates about once in 100,000 times.
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "near-duplicates")
-    rows = documents.select("doc_id", "text", *carry).withColumn("_row", F.monotonically_increasing_id())
+    rows = scratch.save_numbered(documents.select(*dict.fromkeys(["doc_id", "text", *carry])))
     signed = rows.select("_row", "text").mapInArrow(_sign(words, coordinates), "_row long, n_shingles long, same long, also_same long, postings array<long>")
     signed = scratch.save(signed, "signed")
 
@@ -172,7 +171,7 @@ def near_duplicates(
 
     member = signed.join(classes.select(*alike, "node"), alike, "left").select("_row", "n_shingles", F.coalesce("node", "_row").alias("node"))
     member = member.join(labels, "node", "left").select("_row", "n_shingles", F.coalesce("component", "node").alias("component"))
-    member = scratch.save(rows.drop("text", *carry).join(member, "_row"), "members")
+    member = scratch.save(rows.select("_row", "doc_id").join(member, "_row"), "members")
     smallest = member.groupBy("component").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
     found = member.join(smallest, "component").select("_row", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("_row") == F.col("first._row")).alias("kept"))
     return found.join(rows.select("_row", *carry), "_row").drop("_row") if carry else found.drop("_row")

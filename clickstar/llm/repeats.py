@@ -25,7 +25,7 @@ from clickstar.llm.text_hash import RangeHasher, mix, text_chunks
 
 #: Windows in a cell, by distance from window start to anchor.
 CELL = 32
-_REMOVED = {"n_removed": "long", "n_spans": "long", "kept": "binary", "kept_sha256": "string"}
+_REMOVED = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "binary", "kept_sha256": "string"}
 _RUNS = "_row long, anchor int, first int, last int, gram long, whole long"
 
 
@@ -136,10 +136,10 @@ def _windows(length: int):
 
 def _removal(length: int, same: list[str]):
     """Cut the covered bytes out of each text; the columns ``same`` pass through."""
-    types = [pa.int64(), pa.int64(), pa.binary(), pa.string()]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in (b.slice(at, 1000) for b in rows for at in range(0, b.num_rows, 1000)):
             out = []
             for _, data, runs, starts in _per_text([batch], "runs", "starts"):
                 edges = np.zeros(data.size + 1, dtype=np.int64)
@@ -149,53 +149,49 @@ def _removal(length: int, same: list[str]):
                 gone = np.cumsum(edges)[:-1] > 0
                 kept = data[~gone].tobytes()
                 n_spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
-                out.append((int(gone.sum()), n_spans, kept, hashlib.sha256(kept).hexdigest()))
-            columns = [pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 4, types)]
+                out.append((data.size, int(gone.sum()), n_spans, kept, hashlib.sha256(kept).hexdigest()))
+            columns = [pa.array(c, t) for c, t in zip(zip(*out), types)]
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in same] + columns, names=[*same, *_REMOVED])
 
     return run
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, gram: int = 64, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Per document: doc_id, n_bytes, n_removed, n_spans, kept and kept_sha256.
-
-    Texts count as UTF-8 bytes, a NULL text as none. A byte goes if it lies in a ``length``-byte string that also
-    starts anywhere else in the table, in the same text too; overlapping copies count. Every copy goes, the first
-    as well. ``n_spans`` counts maximal runs of removed bytes, ``kept`` holds the bytes left, end to end, and
-    ``kept_sha256`` their digest. A cut can fall inside a character. Repeated rows are copies of each other.
-    ``carry`` names further columns to keep. Documents
-    must be stored rows that read alike twice. Strings are compared by two 64-bit hashes.
-    """
-    spark = documents.sparkSession
-    scratch = Scratch(spark, "repeats")
-    names = documents.select("doc_id", "text", *carry).withColumn("_row", F.monotonically_increasing_id())
-    runs = scratch.save(names.select("_row", "text").mapInArrow(_runs(length, gram), _RUNS), "runs")
-
+def _repeated_windows(rows: DataFrame, scratch: Scratch, length: int, gram: int) -> DataFrame:
+    """Per row with any: the ``runs`` and the single ``starts`` of windows that occur more than once."""
+    runs = scratch.save(rows.select("_row", "text").mapInArrow(_runs(length, gram), _RUNS), "runs")
     place = F.struct("_row", "anchor", "first", "last")
     kinds = scratch.save(runs.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("one")), "kinds")
-    varied = _repeated(kinds, "gram")
-    examined = kinds.join(varied, "gram").select("one.*", (F.col("copies") > 1).alias("known"))
-    examined = examined.groupBy("_row").agg(F.collect_list(F.struct("anchor", "first", "last", "known")).alias("examined"))
     settled = runs.join(kinds.where("copies > 1").select("gram", "whole"), ["gram", "whole"])
-    settled = settled.groupBy("_row").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-
-    touched = F.col("runs").isNotNull() | F.col("examined").isNotNull()
-    bytes_ = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
-    texts = names.join(settled, "_row", "left").join(examined, "_row", "left")
-    texts = scratch.save(texts.withColumns({"n_bytes": F.length(bytes_).cast("long"), "touched": touched}), "texts")
+    settled = scratch.save(settled.groupBy("_row").agg(F.collect_list(F.struct("first", "last")).alias("runs")), "settled")
+    examined = kinds.join(_repeated(kinds, "gram"), "gram").select("one.*", (F.col("copies") > 1).alias("known"))
+    examined = examined.groupBy("_row").agg(F.collect_list(F.struct("anchor", "first", "last", "known")).alias("examined"))
+    open_ = scratch.save(rows.select("_row", "text").join(examined, "_row"), "open")
     scratch.drop("runs")
     scratch.drop("kinds")
 
-    open_ = texts.where("examined IS NOT NULL").select("_row", "text", "examined")
     cells = scratch.save(open_.mapInArrow(_cells(length), "_row long, anchor int, cell int, core long"), "cells")
     left = cells.join(_repeated(cells, "core"), "core").groupBy("_row").agg(F.collect_list(F.struct("anchor", "cell")).alias("cells"))
     windows = open_.join(left, "_row").mapInArrow(_windows(length), "_row long, start int, known boolean, window long")
     windows = scratch.save(windows, "windows")
     starts = windows.where("NOT known").join(_repeated(windows, "window"), "window")
-    starts = starts.groupBy("_row").agg(F.collect_list("start").alias("starts"))
+    starts = scratch.save(starts.groupBy("_row").agg(F.collect_list("start").alias("starts")), "starts")
+    for name in ("open", "cells", "windows"):
+        scratch.drop(name)
+    return settled.join(starts, "_row", "full")
+
+
+def remove_repeats(documents: DataFrame, length: int = 400, gram: int = 64, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per document: doc_id, n_bytes, n_removed, n_spans, kept and kept_sha256.
 
-    same = ["doc_id", "n_bytes", *carry]
-    cut = texts.where("touched").select("_row", "text", "runs", *same).join(starts, "_row", "left")
-    schema = ", ".join([f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in same] + [f"{c} {t}" for c, t in _REMOVED.items()])
-    whole = texts.where("NOT touched").withColumns({"n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long"), "kept": bytes_, "kept_sha256": F.sha2(bytes_, 256)})
-    return cut.mapInArrow(_removal(length, same), schema).unionByName(whole.select(*same, *_REMOVED))
+    Texts count as UTF-8 bytes, a NULL text as none. A byte goes if it lies in a ``length``-byte string that also
+    starts anywhere else in the table, in the same text too; overlapping copies count. Every copy goes, the first
+    as well. ``n_spans`` counts maximal runs of removed bytes, ``kept`` holds the bytes left, end to end, and
+    ``kept_sha256`` their digest. A cut can fall inside a character. Repeated rows are copies of each other.
+    ``carry`` names further columns to keep. Strings are compared by two 64-bit hashes.
+    """
+    scratch = Scratch(documents.sparkSession, "repeats")
+    rows = scratch.save_numbered(documents.select("doc_id", "text", *carry))
+    same = ["doc_id", *carry]
+    schema = ", ".join([f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in same] + [f"{c} {t}" for c, t in _REMOVED.items()])
+    found = rows.join(_repeated_windows(rows, scratch, length, gram), "_row", "left")
+    return found.select("_row", "text", "runs", "starts", *same).mapInArrow(_removal(length, same), schema)

@@ -24,6 +24,10 @@ class Scratch:
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def save_numbered(self, df: DataFrame) -> DataFrame:
+        """Store rows with a unique number ``_row``. Spark may split files anew at each read, so numbers given while reading can change."""
+        return self.save(df.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
     def drop(self, name: str) -> None:
         """Delete a table that this run saved and no longer reads."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")

@@ -1,6 +1,7 @@
 """Text operators against brute force. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import zlib
 from collections import defaultdict
@@ -15,6 +16,7 @@ from clickstar.llm.near_duplicates import near_duplicates
 from clickstar.llm.packing import hilbert_key, pack_sequences
 from clickstar.llm.quoted_threads import build_threads
 from clickstar.llm.repeats import remove_repeats
+from clickstar.llm.scratch import Scratch
 from clickstar.llm.sharding import assign_shards
 from clickstar.llm.tokens import WordTokenizer, tokenizer_json
 from clickstar.llm.toxicity import score_toxicity
@@ -90,6 +92,29 @@ def test_mix_meets_targets_and_limits(spark, odd_texts):
     assert mix_sources(documents(spark, [])).count() == 0
 
 
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path, monkeypatch, odd_texts):
+    documents(spark, odd_texts).repartition(8).write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    jobs = [
+        lambda: remove_repeats(docs, 40, gram=16, carry=("lang",)),
+        lambda: near_duplicates(docs, carry=("text",)),
+        lambda: mix_sources(docs, carry=("text",)),
+    ]
+    expected = [sorted(map(str, job().collect())) for job in jobs]
+    save, sizes = Scratch.save, itertools.cycle(["1m", "128m", "9m"])
+
+    def save_and_resplit(self, df, name):
+        saved = save(self, df, name)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(sizes))
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", save_and_resplit)
+    try:
+        assert [sorted(map(str, job().collect())) for job in jobs] == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_shards_fit_their_limit(spark, odd_texts):
     same = [(1000, "x" * 100)] * 30
     out = assign_shards(documents(spark, odd_texts + same), 1500).collect()
