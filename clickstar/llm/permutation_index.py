@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickstar.llm.vectors import matrix, sample_vectors, unit, usable
 
-#: Vectors of an inverted file that one task ranks at a time.
+#: Vectors of an inverted file, and queries that read it, that one task ranks at a time.
 BLOCK = 4096
 
 
@@ -82,12 +82,15 @@ def nearest_neighbours(
     listed = usable_vectors.mapInArrow(post, schema).select("vec_id", "embedding", F.explode("files").alias("file"))
     asking = queries.where(usable()).select("vec_id", "embedding").mapInArrow(post, schema).select("vec_id", "embedding", F.explode("files").alias("file"))
     sizes = listed.groupBy("file").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    sizes = F.broadcast(sizes)
+    turns = asking.groupBy("file").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("turns"))
+    sizes = F.broadcast(sizes.join(turns, "file"))
     listed = listed.join(sizes, "file").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+    listed = listed.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
     asking = asking.join(sizes, "file").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["file", "block", "vec_id", "embedding"]
+    asking = asking.withColumn("turn", F.pmod(F.xxhash64("vec_id"), F.col("turns")).cast("int"))
+    columns = ["file", "block", "turn", "vec_id", "embedding"]
     rows = listed.select(*columns, F.lit(False).alias("asks")).unionByName(asking.select(*columns, F.lit(True).alias("asks")))
-    found = rows.groupBy("file", "block").applyInArrow(_search(chosen, k, share, least), "query_id long, vec_id long, score double")
+    found = rows.groupBy("file", "block", "turn").applyInArrow(_search(chosen, k, share, least), "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

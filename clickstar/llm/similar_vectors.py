@@ -18,7 +18,7 @@ from clickstar.llm.scratch import Scratch
 from clickstar.llm.vectors import cluster_centres, matrix, nearest_centre, sample_vectors, unit, usable
 from clickstar.operators.graph import connected_components
 
-#: Vectors of a list that one task compares at a time.
+#: Vectors of a list, and vectors that look into it, that one task compares at a time.
 BLOCK = 2048
 CODE_WORDS = 256
 
@@ -72,6 +72,18 @@ def _file(quantiser: Quantiser, radius: float):
     return run
 
 
+def _merge(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's smallest group member, after the groups of every pair (a, b) are joined."""
+    a, b = least[a], least[b]
+    a, b = a[a != b], b[a != b]
+    joined = np.arange(least.size)
+    while (joined[a] != joined[b]).any():
+        low = np.minimum(joined[a], joined[b])
+        np.minimum.at(joined, a, low)
+        np.minimum.at(joined, b, low)
+    return joined[least]
+
+
 def _link(quantiser: Quantiser, radius: float, threshold: float):
     """Per vector that looks in: how many it is linked to here, and the smallest id that its links here lead to."""
 
@@ -85,7 +97,9 @@ def _link(quantiser: Quantiser, radius: float, threshold: float):
         points, norms = unit(vectors), np.linalg.norm(vectors, axis=1)
         codes = np.stack([np.frombuffer(c, dtype=np.uint8) for c in table.column("code").take(pa.array(listed)).to_pylist()])
         error = table.column("error").to_numpy()[listed]
-        asking, a, b = np.flatnonzero(asks), [], []
+        asking, n, linked = np.flatnonzero(asks), np.zeros(ids.size, dtype=np.int64), np.zeros(ids.size, dtype=bool)
+        distinct, places = np.unique(ids, return_inverse=True)
+        least = np.arange(distinct.size)
         for at in range(0, asking.size, 512):
             some = asking[at : at + 512]
             x, y = np.nonzero(quantiser.distances(points[some], int(table.column("list")[0].as_py()), codes) <= radius + error + 1e-6)
@@ -93,23 +107,10 @@ def _link(quantiser: Quantiser, radius: float, threshold: float):
             for k in range(0, x.size, 100_000):
                 i, j = x[k : k + 100_000], y[k : k + 100_000]
                 close = (ids[i] != ids[j]) & (np.einsum("ij,ij->i", vectors[i], vectors[j]) / (norms[i] * norms[j]) >= threshold)
-                a.append(i[close])
-                b.append(j[close])
-        a, b = np.concatenate(a or [asking[:0]]), np.concatenate(b or [asking[:0]])
-        if not a.size:
-            return empty
-        distinct, places = np.unique(ids, return_inverse=True)
-        least = np.arange(distinct.size)
-        while True:
-            low = np.minimum(least[places[a]], least[places[b]])
-            new = least.copy()
-            np.minimum.at(new, places[a], low)
-            np.minimum.at(new, places[b], low)
-            if (new == least).all():
-                break
-            least = new
-        linked = np.unique(np.concatenate([a, b]))
-        n = np.bincount(a, copies[b], ids.size).astype(np.int64)
+                i, j = i[close], j[close]
+                np.add.at(n, i, copies[j])
+                linked[i] = linked[j] = True
+                least = _merge(least, places[i], places[j])
         return pa.table({"vec_id": pa.array(ids[linked]), "n": pa.array(n[linked]), "to": pa.array(distinct[least[places[linked]]])})
 
     return run
@@ -137,10 +138,12 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.98, sample: int
         schema = f"vec_id long, label {kind}, copies long, embedding array<float>, own int, code binary, error double, lists array<int>"
         filed = scratch.save(classes.select("vec_id", "label", "copies", "embedding").mapInArrow(_file(quantiser, radius), schema), "filed")
         sizes = filed.groupBy("label", F.col("own").alias("list")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-        row = ["label", "list", "block", "vec_id", "copies", "embedding", "code", "error", "asks"]
-        resident = filed.withColumn("list", F.col("own")).join(sizes, ["label", "list"]).withColumns({"asks": F.lit(False), "block": F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")})
-        visitor = filed.withColumn("list", F.explode("lists")).join(sizes, ["label", "list"]).withColumns({"asks": F.lit(True), "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
-        found = resident.select(row).unionByName(visitor.select(row)).groupBy("label", "list", "block")
+        visits = filed.select("label", F.explode("lists").alias("list")).groupBy("label", "list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("turns"))
+        sizes = scratch.save(sizes.join(visits, ["label", "list"]), "sizes")
+        row = ["label", "list", "block", "turn", "vec_id", "copies", "embedding", "code", "error", "asks"]
+        resident = filed.withColumn("list", F.col("own")).join(sizes, ["label", "list"]).withColumns({"asks": F.lit(False), "block": F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"), "turn": F.explode(F.sequence(F.lit(0), F.col("turns") - 1))})
+        visitor = filed.withColumn("list", F.explode("lists")).join(sizes, ["label", "list"]).withColumns({"asks": F.lit(True), "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "turn": F.pmod(F.xxhash64("vec_id"), F.col("turns")).cast("int")})
+        found = resident.select(row).unionByName(visitor.select(row)).groupBy("label", "list", "block", "turn")
         links = scratch.save(found.applyInArrow(_link(quantiser, radius, threshold), "vec_id long, n long, to long"), "links")
     groups = connected_components(links.where("vec_id <> to").select(F.col("vec_id").alias("a"), F.col("to").alias("b")))
     counts = links.groupBy("vec_id").agg(F.sum("n").alias("n"))

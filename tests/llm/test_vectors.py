@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickstar.llm import permutation_index, similar_vectors as links
 from clickstar.llm.permutation_index import nearest_neighbours
 from clickstar.llm.sampling import bounded_sample
 from clickstar.llm.similar_vectors import similar_vectors
@@ -50,6 +51,33 @@ def test_links_match_all_pairs(spark, table):
     assert out == expected
 
 
+def bounded(make, limit):
+    """Tasks of ``make`` that fail when they get more than ``limit`` rows."""
+
+    def made(*args):
+        run = make(*args)
+
+        def checked(table):
+            assert table.num_rows <= limit, table.num_rows
+            return run(table)
+
+        return checked
+
+    return made
+
+
+def test_tasks_stay_small_in_a_large_group(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = 1 + 0.01 * rng.standard_normal((600, 8))
+    rows = spark.createDataFrame([(i, [float(x) for x in v], 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    monkeypatch.setattr(links, "BLOCK", 100)
+    monkeypatch.setattr(links, "_link", bounded(links._link, 300))
+    assert {(r.n_links, r.component_id) for r in similar_vectors(rows).collect()} == {(599, 0)}
+    monkeypatch.setattr(permutation_index, "BLOCK", 100)
+    monkeypatch.setattr(permutation_index, "_search", bounded(permutation_index._search, 300))
+    assert nearest_neighbours(rows, rows, pivots=4, posted=4).count() == 5 * 600
+
+
 def test_bounded_samples_are_the_smallest_hashes(spark):
     rows = spark.range(5_000).withColumnRenamed("id", "vec_id")
     hashed = sorted(rows.select(F.xxhash64("vec_id").alias("h"), "vec_id").collect())
