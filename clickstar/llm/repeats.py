@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.llm.scratch import Scratch
-from clickstar.llm.text_hash import RangeHasher, mix, text_chunks
+from clickstar.llm.text_hash import RangeHasher, mix, text_chunks, word_spans
 
 #: Windows in a cell, by distance from window start to anchor.
 CELL = 32
@@ -29,6 +29,14 @@ _REMOVED = {"n_bytes": "long", "n_removed": "long", "n_spans": "long", "kept": "
 _RUNS = "_row long, anchor int, first int, last int, gram long, whole long"
 
 
+def _units(data: np.ndarray, offsets: np.ndarray, words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """What windows are made of, with each text's first: the bytes themselves, or one hash per word."""
+    if not words:
+        return data, offsets
+    starts, ends, first = word_spans(data, offsets)
+    return RangeHasher(data)(starts, ends), first
+
+
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> dict[str, np.ndarray]:
     """Runs of window starts ``first``..``last`` that share an anchor, for texts laid end to end."""
     n, within = data.size, length - gram + 1
@@ -59,12 +67,12 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int)
     return {"text": text, "anchor": anchor - offsets[text], "first": first - offsets[text], "last": last - offsets[text], "gram": grams[anchor].view(np.int64), "whole": whole.view(np.int64)}
 
 
-def _runs(length: int, gram: int):
+def _runs(length: int, gram: int, words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("_row").to_numpy()
             for at, data, offsets in text_chunks(batch.column("text")):
-                found = anchored_runs(data, offsets, length, gram)
+                found = anchored_runs(*_units(data, offsets, words), length, gram)
                 numbers = [pa.array(found[k].astype(np.int32)) for k in ("anchor", "first", "last")]
                 columns = [pa.array(rows[at + found["text"]]), *numbers, pa.array(found["gram"]), pa.array(found["whole"])]
                 yield pa.RecordBatch.from_arrays(columns, names=["_row", "anchor", "first", "last", "gram", "whole"])
@@ -77,12 +85,13 @@ def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
 
 
-def _per_text(rows: Iterator[pa.RecordBatch], *lists: str) -> Iterator[tuple]:
-    """(_row, bytes, then each list column) of every row."""
+def _per_text(rows: Iterator[pa.RecordBatch], *lists: str, words: bool = False) -> Iterator[tuple]:
+    """(_row, bytes or word hashes, then each list column) of every row."""
     for batch in rows:
         texts = batch.column("text").cast(pa.binary()).fill_null(b"")
         for row, text, *rest in zip(batch.column("_row").to_pylist(), texts, *(batch.column(c).to_pylist() for c in lists)):
-            yield row, np.frombuffer(text.as_buffer(), dtype=np.uint8), *rest
+            data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
+            yield row, _units(data, np.array([0, data.size]), words)[0], *rest
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 20_000) -> Iterator[pa.RecordBatch]:
@@ -98,7 +107,7 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 20_000) -> It
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
-def _cells(length: int):
+def _cells(length: int, words: bool):
     """Per run and cell: a hash of the bytes that all the cell's windows share."""
     schema = pa.schema([("_row", pa.int64()), ("anchor", pa.int32()), ("cell", pa.int32()), ("core", pa.int64())])
 
@@ -111,10 +120,10 @@ def _cells(length: int):
         core = mix(RangeHasher(data)(np.maximum(start, 0), start - CELL + 1 + length) + cell.astype(np.uint64))
         return np.full(run.size, row), anchor[run], cell, core.view(np.int64)
 
-    return lambda rows: _batches((cells(*r) for r in _per_text(rows, "examined")), schema)
+    return lambda rows: _batches((cells(*r) for r in _per_text(rows, "examined", words=words)), schema)
 
 
-def _windows(length: int):
+def _windows(length: int, words: bool):
     """Every single window of the cells that are left, by start, and whether it is already known to repeat."""
     schema = pa.schema([("_row", pa.int64()), ("start", pa.int32()), ("known", pa.bool_()), ("window", pa.int64())])
 
@@ -131,19 +140,29 @@ def _windows(length: int):
         at = np.concatenate(starts)
         return np.full(at.size, row), at, np.concatenate(known), RangeHasher(data, 1)(at, at + length).view(np.int64)
 
-    return lambda rows: _batches((windows(*r) for r in _per_text(rows, "examined", "cells")), schema)
+    return lambda rows: _batches((windows(*r) for r in _per_text(rows, "examined", "cells", words=words)), schema)
+
 
+def _spans(runs: list[dict] | None, starts: list[int] | None, length: int) -> np.ndarray:
+    """Start and end of what each run and each single window covers."""
+    spans = [(r["first"], r["last"] + length) for r in runs or ()] + [(s, s + length) for s in starts or ()]
+    return np.array(spans, dtype=np.int64).reshape(-1, 2)
 
-def _removal(length: int, same: list[str]):
+
+def _removal(length: int, words: int | None, same: list[str]):
     """Cut the covered bytes out of each text; the columns ``same`` pass through."""
     types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 1000) for b in rows for at in range(0, b.num_rows, 1000)):
             out = []
-            for _, data, runs, starts in _per_text([batch], "runs", "starts"):
+            for _, data, runs, starts, word_runs, word_starts in _per_text([batch], "runs", "starts", "word_runs", "word_starts"):
                 edges = np.zeros(data.size + 1, dtype=np.int64)
-                spans = np.array([(r["first"], r["last"] + length) for r in runs or ()] + [(s, s + length) for s in starts or ()], dtype=np.int64).reshape(-1, 2)
+                spans = _spans(runs, starts, length)
+                if word_runs or word_starts:
+                    begin, end, _ = word_spans(data, np.array([0, data.size]))
+                    first, last = _spans(word_runs, word_starts, words).T
+                    spans = np.concatenate([spans, np.stack([begin[first], end[last - 1]], axis=1)])
                 np.add.at(edges, spans[:, 0], 1)
                 np.add.at(edges, spans[:, 1], -1)
                 gone = np.cumsum(edges)[:-1] > 0
@@ -156,9 +175,13 @@ def _removal(length: int, same: list[str]):
     return run
 
 
-def _repeated_windows(rows: DataFrame, scratch: Scratch, length: int, gram: int) -> DataFrame:
-    """Per row with any: the ``runs`` and the single ``starts`` of windows that occur more than once."""
-    runs = scratch.save(rows.select("_row", "text").mapInArrow(_runs(length, gram), _RUNS), "runs")
+def _repeated_windows(rows: DataFrame, length: int, gram: int, words: bool = False) -> DataFrame:
+    """Per row with any: the ``runs`` and the single ``starts`` of windows that occur more than once.
+
+    Windows are ``length`` bytes long, or ``length`` words.
+    """
+    scratch = Scratch(rows.sparkSession, "repeated-windows")
+    runs = scratch.save(rows.select("_row", "text").mapInArrow(_runs(length, gram, words), _RUNS), "runs")
     place = F.struct("_row", "anchor", "first", "last")
     kinds = scratch.save(runs.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("one")), "kinds")
     settled = runs.join(kinds.where("copies > 1").select("gram", "whole"), ["gram", "whole"])
@@ -169,9 +192,9 @@ def _repeated_windows(rows: DataFrame, scratch: Scratch, length: int, gram: int)
     scratch.drop("runs")
     scratch.drop("kinds")
 
-    cells = scratch.save(open_.mapInArrow(_cells(length), "_row long, anchor int, cell int, core long"), "cells")
+    cells = scratch.save(open_.mapInArrow(_cells(length, words), "_row long, anchor int, cell int, core long"), "cells")
     left = cells.join(_repeated(cells, "core"), "core").groupBy("_row").agg(F.collect_list(F.struct("anchor", "cell")).alias("cells"))
-    windows = open_.join(left, "_row").mapInArrow(_windows(length), "_row long, start int, known boolean, window long")
+    windows = open_.join(left, "_row").mapInArrow(_windows(length, words), "_row long, start int, known boolean, window long")
     windows = scratch.save(windows, "windows")
     starts = windows.where("NOT known").join(_repeated(windows, "window"), "window")
     starts = scratch.save(starts.groupBy("_row").agg(F.collect_list("start").alias("starts")), "starts")
@@ -180,18 +203,25 @@ def _repeated_windows(rows: DataFrame, scratch: Scratch, length: int, gram: int)
     return settled.join(starts, "_row", "full")
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, gram: int = 64, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 400, gram: int = 64, carry: tuple[str, ...] = (), words: int | None = None) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans, kept and kept_sha256.
 
     Texts count as UTF-8 bytes, a NULL text as none. A byte goes if it lies in a ``length``-byte string that also
     starts anywhere else in the table, in the same text too; overlapping copies count. Every copy goes, the first
     as well. ``n_spans`` counts maximal runs of removed bytes, ``kept`` holds the bytes left, end to end, and
     ``kept_sha256`` their digest. A cut can fall inside a character. Repeated rows are copies of each other.
-    ``carry`` names further columns to keep. Strings are compared by two 64-bit hashes.
+    ``carry`` names further columns to keep. With ``words``, 32 at least, passages of that many words that occur
+    twice go as well, however short and however spaced. Strings are compared by two 64-bit hashes.
     """
     scratch = Scratch(documents.sparkSession, "repeats")
     rows = scratch.save_numbered(documents.select("doc_id", "text", *carry))
     same = ["doc_id", *carry]
     schema = ", ".join([f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in same] + [f"{c} {t}" for c, t in _REMOVED.items()])
-    found = rows.join(_repeated_windows(rows, scratch, length, gram), "_row", "left")
-    return found.select("_row", "text", "runs", "starts", *same).mapInArrow(_removal(length, same), schema)
+    found = rows.join(_repeated_windows(rows, length, gram), "_row", "left")
+    spans = ["runs", "starts", "word_runs", "word_starts"]
+    if words:
+        passages = _repeated_windows(rows, words, max(1, words // 6), words=True)
+        found = found.join(passages.withColumnsRenamed({"runs": "word_runs", "starts": "word_starts"}), "_row", "left")
+    else:
+        found = found.withColumns({"word_runs": F.lit(None).cast("array<struct<first: int, last: int>>"), "word_starts": F.lit(None).cast("array<int>")})
+    return found.select("_row", "text", *spans, *same).mapInArrow(_removal(length, words, same), schema)

@@ -47,12 +47,13 @@ def _base_powers(which: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RangeHasher:
-    """Hashes any ranges ``[start, end)`` of one byte array; ``which`` picks one of two independent hashes."""
+    """Hashes any ranges ``[start, end)`` of one array of bytes or of 64-bit word hashes; ``which`` picks one of two independent hashes."""
 
     def __init__(self, data: np.ndarray, which: int = 0):
         powers, self._inverse = _base_powers(which, data.size)
         self._sums = np.zeros(data.size + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[which][data] * powers[: data.size], out=self._sums[1:])
+        values = _BYTE_VALUES[which][data] if data.dtype == np.uint8 else mix(data ^ _BYTE_VALUES[which][0])
+        np.cumsum(values * powers[: data.size], out=self._sums[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._inverse[start])

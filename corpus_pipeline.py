@@ -32,10 +32,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut out long strings that occur more than once; a character cut in half goes too."""
+    """Cut out strings of 400 bytes or 50 words that occur more than once; a character cut in half goes too."""
     text = F.col("kept").cast("string")
     whole = F.when(F.is_valid_utf8(text), text).otherwise(F.regexp_replace(F.make_valid_utf8(text), "�", ""))
-    cut = remove_repeats(docs, carry=("lang", "source")).withColumn("text", whole)
+    cut = remove_repeats(docs, carry=("lang", "source"), words=50).withColumn("text", whole)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from clickstar.llm.line_quality import marginals, score_quality
 from clickstar.llm.mixing import in_training_order, mix_sources, share_out
 from clickstar.llm.near_duplicates import near_duplicates
@@ -63,6 +64,15 @@ def test_removes_exactly_the_strings_that_occur_twice(spark):
         assert (out[i].n_bytes, out[i].n_removed, out[i].n_spans, out[i].kept_sha256) == (len(b), sum(g), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_pipeline_cuts_repeated_passages_of_short_words(spark):
+    rng = random.Random(8)
+    words = [rng.choice("abcdefgh") + rng.choice(["", "o", "é"]) for _ in range(51)]
+    own = [prose(rng, 70) for _ in range(6)]
+    texts = [f"{own[0]} {' '.join(words)} {own[1]}", f"{own[2]}\n{' '.join(words)}\n{own[3]}", f"{own[4]} {' '.join(words[:49])} {own[5]}"]
+    out = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_strings(spark, documents(spark, list(enumerate(texts))), "").collect()}
+    assert out == {0: f"{own[0]}  {own[1]}", 1: f"{own[2]}\n\n{own[3]}", 2: texts[2]}
+
+
 def test_near_duplicates_match_all_pairs(spark, odd_texts):
     sets = {}
     for i, text in odd_texts:
