@@ -8,6 +8,7 @@ message its conversation and its depth, and quotes can go.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,20 +32,32 @@ def _key(*texts: Column) -> Column:
     return F.when(plain[0] != "", F.md5(F.concat_ws("\n", *plain)))
 
 
-def _passage_keys(level: int) -> Column:
-    """The hash of each run of neighbouring lines of one level, with its length."""
-    starts = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), lambda i: (F.get("_lines", i).level == level) & ((i == 0) | (F.get("_lines", F.greatest(i - 1, F.lit(0))).level != level)))
-    ends = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), lambda i: (F.get("_lines", i).level == level) & ((i == F.size("_lines") - 1) | (F.get("_lines", F.least(i + 1, F.size("_lines") - 1)).level != level)))
-    texts = F.zip_with(starts, ends, lambda a, b: F.array_join(F.transform(F.slice("_lines", a + 1, b - a + 1), lambda x: x.text), "\n"))
-    return F.transform(texts, lambda t: F.struct(_key(t).alias("key"), F.length(t).alias("length")))
+def _passages(mark: Callable[[Column], Column]) -> Column:
+    """Level and text of each run of neighbouring lines with the same mark."""
+    last = F.size("_lines") - 1
+    marks = lambda i: mark(F.get("_lines", i))
+    starts = F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (marks(F.greatest(i - 1, F.lit(0))) != marks(i)))
+    ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (marks(F.least(i + 1, last)) != marks(i)))
+    text = lambda a, b: F.array_join(F.transform(F.slice("_lines", a + 1, b - a + 1), lambda x: x.text), "\n")
+    return F.zip_with(starts, ends, lambda a, b: F.struct(F.get("_lines", a).level.alias("level"), text(a, b).alias("text")))
+
+
+def _parts() -> Column:
+    """Level, hash and length of every passage of one level, of its paragraphs and of its lines."""
+    paragraphs = _passages(lambda x: F.struct(x.level, F.trim(x.text) == ""))
+    texts = F.array_distinct(F.concat(_passages(lambda x: x.level), paragraphs, "_lines"))
+    keys = F.transform(texts, lambda t: F.struct(t.level.alias("level"), _key(t.text).alias("key"), F.length(t.text).alias("length")))
+    return F.filter(keys, lambda k: k.key.isNotNull())
 
 
 def build_threads(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per message: thread_id, depth, message_id, parent_id, sent, and text without quotes, in reply order.
 
     Takes message_id, sent (any sortable order) and text. A reply's parent is the message whose own words and first
-    level of quotes both match what it quotes; failing that, the one with its longest quoted passage. Where
-    several messages said the same, the first one counts. Parents always come before their replies. Messages without
+    level of quotes both match what it quotes. Failing that, quoted passages, paragraphs and single lines are looked
+    up among what others wrote themselves, and the message that most text leads to is the parent; deeper quotes
+    count only if none above them is found. Where several messages said the same, the first one counts.
+    Messages without ``sent`` have no place in the order: they start threads and are nobody's parent. Parents always come before their replies. Messages without
     a quote that is found start a thread, named by their id; NULL and blank texts never match. Rows that repeat an
     id count once, the smallest text first; rows without an id are left out.
     """
@@ -54,16 +67,20 @@ def build_threads(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     own, quoted, nested = _at_level(0), _at_level(1), _at_level(2)
     parsed = parsed.select(
         "message_id", "sent", F.trim(own).alias("text"), *carry,
-        _key(own, quoted).alias("said"), _key(quoted, nested).alias("answers"), _passage_keys(0).alias("own"), _passage_keys(1).alias("quotes"),
+        _key(own, quoted).alias("said"), _key(quoted, nested).alias("answers"), _parts().alias("parts"),
     )
     parsed = scratch.save(parsed, "parsed")
     place = F.struct("sent", "message_id")
-    said = parsed.select(place.alias("at"), F.explode(F.array_distinct(F.concat(F.array("said"), F.col("own.key")))).alias("key"))
+    ordered = parsed.where("sent IS NOT NULL")
+    own = F.transform(F.filter("parts", lambda p: p.level == 0), lambda p: p.key)
+    said = ordered.select(place.alias("at"), F.explode(F.array_distinct(F.concat(F.array("said"), own))).alias("key"))
     first = said.where("key IS NOT NULL").groupBy("key").agg(F.min("at").alias("original"))
-    whole = F.array(F.struct(F.col("answers").alias("key"), F.lit(1 << 30).alias("length")))
-    asks = parsed.select(place.alias("at"), F.explode(F.concat(whole, "quotes")).alias("q")).where("q.key IS NOT NULL")
+    whole = F.array(F.struct(F.lit(0).alias("level"), F.col("answers").alias("key"), F.lit(1).alias("length")))
+    quotes = F.filter("parts", lambda p: p.level > 0)
+    asks = ordered.select(place.alias("at"), F.explode(F.concat(whole, quotes)).alias("q")).where("q.key IS NOT NULL")
     found = asks.join(first, F.col("q.key") == F.col("key")).where("original < at")
-    parents = found.groupBy("at.message_id").agg(F.max_by("original.message_id", F.struct("q.length", "key")).alias("parent_id"))
+    found = found.groupBy("at.message_id", "original", "q.level").agg(F.sum("q.length").alias("length"))
+    parents = found.groupBy("message_id").agg(F.max_by("original.message_id", F.struct(-F.col("level"), "length", "original")).alias("parent_id"))
     links = scratch.save(parsed.select("message_id").join(parents, "message_id", "left"), "links")
     up = links.select(
         "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("thread_id"),

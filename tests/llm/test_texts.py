@@ -214,3 +214,19 @@ def test_threads_follow_quotes(spark):
         ("e", 0, "e", None, ""),
         ("f", 0, "f", None, "Lunch today?"),
     ]
+
+
+def test_threads_follow_trimmed_and_deeper_quotes(spark):
+    # Made-up mail.
+    mail = [
+        ("a", 1, "Hello all,\nthe boat leaves at nine.\n\nBring a coat\nand some bread."),
+        ("b", 2, "I will be late.\nStart without me.\n> the boat leaves at nine."),
+        ("c", 3, "Which one?\n> Bring a coat and some bread."),
+        ("d", 4, "Why?\n> Start without me.\n> > the boat leaves at nine."),
+        ("e", 5, "Too early!\n> > the boat leaves at nine."),
+        ("f", None, "Too early!"),
+        ("g", 6, "No.\n> Too early!"),
+    ]
+    out = build_threads(spark.createDataFrame(mail, "message_id string, sent long, text string")).collect()
+    found = {r.message_id: (r.thread_id, r.parent_id) for r in out}
+    assert found == {"a": ("a", None), "b": ("a", "a"), "c": ("a", "a"), "d": ("a", "b"), "e": ("a", "a"), "f": ("f", None), "g": ("a", "e")}
