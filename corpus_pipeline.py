@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.llm.line_quality import score_quality
-from clickstar.llm.mixing import in_training_order, mix_sources
+from clickstar.llm.mixing import mix_sources
 from clickstar.llm.near_duplicates import near_duplicates
 from clickstar.llm.packing import pack_sequences
 from clickstar.llm.repeats import remove_repeats
@@ -44,9 +44,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     A use that takes less than half of its document is left out.
     """
-    mixed = in_training_order(mix_sources(docs, carry=("text", "lang", "n_chars")))
+    mixed = mix_sources(docs, carry=("text", "lang", "n_chars"))
     uses = mixed.withColumn("use", F.explode("uses")).where("2 * use.words >= size")
-    return uses.select(COLUMNS)
+    return uses.orderBy("use.position", "doc_id").select(COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

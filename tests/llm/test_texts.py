@@ -102,6 +102,12 @@ def test_mix_meets_targets_and_limits(spark, odd_texts):
     assert mix_sources(documents(spark, [])).count() == 0
 
 
+def test_pipeline_puts_each_reading_at_its_own_position(spark, odd_texts):
+    docs = documents(spark, odd_texts)
+    uses = [(u.position, r.doc_id) for r in mix_sources(docs).collect() for u in r.uses if 2 * u.words >= r["size"]]
+    assert [r.doc_id for r in corpus_pipeline.mix_to_weights(spark, docs, "").collect()] == [i for _, i in sorted(uses)]
+
+
 def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path, monkeypatch, odd_texts):
     documents(spark, odd_texts).repartition(8).write.parquet(str(tmp_path / "documents"))
     docs = spark.read.parquet(str(tmp_path / "documents"))
