@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickstar.llm.centroid_clusters import cluster_vectors
 from clickstar.llm.line_quality import score_quality
 from clickstar.llm.mixing import in_training_order, mix_sources
 from clickstar.llm.near_duplicates import near_duplicates
@@ -65,3 +67,9 @@ def nearest_neighbours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which embeddings of one label point the same way, directly or through others."""
     return similar_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def cluster_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of 40 clusters each embedding belongs to, with a digest of the cluster's centroid."""
+    clustered = cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    return clustered.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
