@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.llm.centroid_clusters import cluster_vectors
+from clickstar.llm.decontamination import find_contamination
 from clickstar.llm.line_quality import score_quality
 from clickstar.llm.mixing import in_training_order, mix_sources
 from clickstar.llm.near_duplicates import near_duplicates
@@ -73,3 +74,10 @@ def cluster_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of 40 clusters each embedding belongs to, with a digest of the cluster's centroid."""
     clustered = cluster_vectors(_table(spark, tables_dir, "embeddings"))
     return clustered.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def find_contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats benchmark items, with a digest of which."""
+    found = find_contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    counts = [F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256")]
+    return found.select("doc_id", "n_words", "n_hit", *counts, "contaminated")
