@@ -15,8 +15,8 @@ _DAY = 86400
 def payload_field_quality(messages: DataFrame) -> DataFrame:
     """Per event field: absent, JSON null, mistyped and filled counts over JSON-object payloads.
 
-    The payload is parsed twice in one pass: with the typed schema and with every
-    field as raw JSON text, which is NULL only for an absent member or a JSON null.
+    Objects are read with the typed schema and with every field as raw JSON text,
+    which is NULL only for an absent member or a JSON null.
     """
     text = messages.select(payload_text(F.col("value")).alias("t"))
     # One-row generator: the object filter below is not pushed under the parses.
@@ -24,14 +24,14 @@ def payload_field_quality(messages: DataFrame) -> DataFrame:
         F.inline(
             F.array(
                 F.struct(
+                    is_json_object(F.col("t")).alias("is_object"),
                     F.json_object_keys("t").alias("keys"),
-                    F.rtrim(F.col("t"), F.lit(" \t\r\n")).endswith("}").alias("closed"),
                     F.from_json("t", EVENT_SCHEMA).alias("typed"),
                     F.from_json("t", RAW_EVENT_SCHEMA).alias("raw"),
                 )
             )
         )
-    ).where(F.col("keys").isNotNull() & F.col("closed"))
+    ).where("is_object")
     aggs = []
     for f in EVENT_FIELDS:
         present = F.array_contains("keys", f)

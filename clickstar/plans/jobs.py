@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.functions.keys import natural_key_text
-from clickstar.operators import audit, behaviour, quality
+from clickstar.operators import audit, behaviour, journeys, quality
 from clickstar.operators.decode import decode_messages, rejected_events
 from clickstar.operators.dedup import first_per_key
 from clickstar.operators.dimensions import BY_NAME, DIMENSIONS, candidates
 from clickstar.operators.enrich import enrich_events
 from clickstar.operators.graph import device_ip_clusters as _clusters
+from clickstar.operators.load_history import load_latency_by_batch
 from clickstar.operators.warehouse import (
     FACT,
     StarLoader,
@@ -29,6 +30,7 @@ from clickstar.operators.warehouse import (
     resolve_dim_keys,
     stored_star_paths,
 )
+from clickstar.operators.wide_views import wide_views, write_wide_views
 from clickstar.plans import reports as R
 from clickstar.schemas import FACT_COLUMNS, MESSAGE_ORDER, STAR_TABLES
 from clickstar.sources.tables import read_messages, read_table
@@ -498,3 +500,39 @@ def fact_compaction_job(spark, d, target_bytes: int | None = None):
     wh = Warehouse.fresh(spark, "compaction")
     wh.import_tables({FACT: read_stored_star(spark, d)[FACT]})
     return compact_partitions(wh, target_bytes=target_bytes or DEFAULT_TARGET_BYTES)
+
+
+# ---------------------------------------------------------------- journeys and load history
+
+
+def _stored_views(spark, d, columns):
+    """New views written once, for analyses that read them several times."""
+    views = _views(spark, d, columns)
+    views = views.select("id", *columns)
+    folder = Warehouse.fresh(spark, "views").root
+    views.write.parquet(folder)
+    return spark.read.schema(views.schema).parquet(folder)
+
+
+def also_viewed_products_job(spark, d):
+    return journeys.also_viewed_products(_stored_views(spark, d, ["device_id", "event_ts", "product_id"]))
+
+
+def referrer_conversion_paths_job(spark, d):
+    return journeys.referrer_conversion_paths(_stored_views(spark, d, ["device_id", "event_ts", "referrer_domain", *MESSAGE_ORDER]))
+
+
+def device_retention_by_week_job(spark, d):
+    return journeys.device_retention_by_week(_views(spark, d, ["device_id", "event_ts"]))
+
+
+def load_latency_by_batch_job(spark, d):
+    return load_latency_by_batch(*_f(spark, d, "load_log", "wh_view"))
+
+
+def wide_view_table_job(spark, d):
+    """The exported star as one flat table, written by event day and read back."""
+    folder = Warehouse.fresh(spark, "wide").root
+    star = read_stored_star(spark, d)
+    write_wide_views(star, folder)
+    return spark.read.schema(wide_views(star).schema).parquet(folder).select(wide_views(star).columns)

@@ -113,6 +113,7 @@ def test_payload_field_quality_and_drift(spark):
         '{"show_recommendation":true,"option":[{"a":"1"}]}',
         "{broken",
         None,
+        '{"id":"a"}] trailing }',
     ]
     msgs = messages(spark, [record(p, offset=i) for i, p in enumerate(payloads)])
     q = {r["field"]: tuple(r)[1:] for r in quality.payload_field_quality(msgs).collect()}

@@ -55,7 +55,7 @@ def test_reject_reasons_partition_all_messages(spark):
 
 
 def test_only_one_json_object_is_accepted(spark):
-    # Made-up broken payloads: text after the object, single quotes, a raw tab in a string.
-    broken = ['{"id":"a"} {"id":"b"}', '{"id":"a"}}', "{'id':'a'}", '{"id":"a\tb"}', '{"id":"a"},{"id":"b"}', '{"id":NaN}', "null"]
+    # Made-up broken payloads: text or brackets after the object, single quotes, a raw tab in a string.
+    broken = ['{"id":"a"} {"id":"b"}', '{"id":"a"}}', "{'id':'a'}", '{"id":"a"}] trailing', '{"id":"a"}]]]', '{"id":"a\tb"}', '{"id":"a"},{"id":"b"}', '{"id":NaN}', "null"]
     rows = rejected_events(messages(spark, [record(p, offset=i) for i, p in enumerate([*broken, '{"id":"a"} \n', "{}"])])).collect()
     assert {r["offset"]: r["reason"] for r in rows} == {**{i: "malformed_json" for i in range(len(broken))}, len(broken) + 1: "missing_id"}
