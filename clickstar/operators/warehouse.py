@@ -136,7 +136,9 @@ class Warehouse:
 
     def new_version(self, table: str) -> str:
         """A name for a folder that may replace the table's current one."""
-        return f"{table}-{len(self._versions(table)) + 1:08d}-{uuid.uuid4().hex}"
+        versions = self._versions(table)
+        number = int(versions[-1].split("-")[-2]) + 1 if versions else 1
+        return f"{table}-{number:08d}-{uuid.uuid4().hex}"
 
     def switch(self, table: str, version: str) -> None:
         """Make the folder ``version`` the table, in one step: readers find either the old folder or the new one."""
@@ -144,6 +146,21 @@ class Warehouse:
         if not fs.createNewFile(p):
             raise RuntimeError(f"{version} was switched to before")
 
+    def replace(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+        """Write ``df`` to a new folder and make that the table; ``df`` may read the old one. Returns the version's name."""
+        version = self.new_version(table)
+        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{version}")
+        self.switch(table, version)
+        return version
+
+    def drop_version(self, table: str, version: str) -> None:
+        """Delete a folder that ``replace`` made and that is no longer the table."""
+        if self.path(table).endswith(f"/{version}"):
+            raise ValueError(f"{version} is in use")
+        for path in (f"{self.root}/{VERSIONS}/{table}/{version}", f"{self.root}/{version}"):
+            fs, p = _fs(self.spark, path)
+            fs.delete(p, True)
+
     def batch_path(self, table: str, run: str, batch_id: str) -> str:
         """Where one batch of one run keeps its rows of ``table``; other runs never write there."""
         return f"{self.path(table)}/run={quote(run, safe='')}/batch_id={quote(batch_id, safe='')}"

@@ -485,12 +485,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def stream_report_refresh_job(spark, d):
     """The seven dashboard reports, written as small result tables and read back."""
-    from clickstar.streaming.reports import read_reports, refresh_reports
+    from clickstar.streaming.reports import dashboard_reports, publish_reports, read_reports
 
-    star = {EXPORT_NAMES[n]: df for n, df in _star(spark, d).items()}
-    folder = Warehouse.fresh(spark, "reports").root
-    refresh_reports(star, folder)
-    return read_reports(spark, folder)
+    wh = Warehouse.fresh(spark, "reports")
+    publish_reports(wh, dashboard_reports(read_stored_star(spark, d)))
+    return read_reports(wh)
 
 
 def fact_compaction_job(spark, d, target_bytes: int | None = None):

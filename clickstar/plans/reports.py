@@ -5,6 +5,9 @@ the report needs (a partial aggregation on every task, then a shuffle of one
 row per key), and only those small aggregates are joined to the dimensions.
 Joins are inner, so facts with a NULL or unmatched key drop out. Top-k lists
 order by views descending, then by their label columns ascending.
+
+In place of the fact, reports also take counts that were made earlier: rows of
+member keys with a ``views`` column, which is summed up.
 """
 
 from __future__ import annotations
@@ -22,8 +25,13 @@ DEFAULT_COUNTRY = "DE"
 DEFAULT_PRODUCT = "103324"
 
 
+def _views(fact: DataFrame) -> Column:
+    views = F.coalesce(F.sum("views"), F.lit(0)).cast("long") if "views" in fact.columns else F.count(F.lit(1))
+    return views.alias("views")
+
+
 def _views_by(fact: DataFrame, *keys: str) -> DataFrame:
-    return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("views"))
+    return fact.groupBy(*keys).agg(_views(fact))
 
 
 def _sum_views(df: DataFrame, *labels: str) -> DataFrame:
@@ -51,7 +59,7 @@ def _with_country(agg: DataFrame, location: DataFrame, keep_null: bool = False)
 
 
 def total_events(fact: DataFrame) -> DataFrame:
-    return fact.agg(F.count(F.lit(1)).alias("total"))
+    return fact.agg(_views(fact).alias("total"))
 
 
 def product_views(fact: DataFrame, product: DataFrame) -> DataFrame:
