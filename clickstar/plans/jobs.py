@@ -21,6 +21,7 @@ from clickstar.operators.dimensions import BY_NAME, DIMENSIONS, candidates
 from clickstar.operators.enrich import enrich_events
 from clickstar.operators.graph import device_ip_clusters as _clusters
 from clickstar.operators.load_history import load_latency_by_batch
+from clickstar.operators.rewrites import backfill_countries, repair_date_keys
 from clickstar.operators.warehouse import (
     FACT,
     StarLoader,
@@ -535,3 +536,32 @@ def wide_view_table_job(spark, d):
     star = read_stored_star(spark, d)
     write_wide_views(star, folder)
     return spark.read.schema(wide_views(star).schema).parquet(folder).select(wide_views(star).columns)
+
+
+# ---------------------------------------------------------------- repairs of stored rows
+
+
+def _imported(spark, d, *tables) -> Warehouse:
+    """A fresh warehouse with its own copy of some exported tables."""
+    wh, star = Warehouse.fresh(spark, "repair"), read_stored_star(spark, d)
+    wh.import_tables({t: star[t] for t in tables})
+    return wh
+
+
+def date_key_repair_job(spark, d):
+    """The date dimension after the repair, with what was added and the views of every hour."""
+    wh = _imported(spark, d, FACT, "dim_date")
+    repair_date_keys(wh)
+    before = read_stored_star(spark, d)["dim_date"].select("date_key", F.lit(False).alias("added"))
+    views = wh.read(FACT).where("date_key IS NOT NULL").groupBy("date_key").agg(F.count(F.lit(1)).alias("views"))
+    hours = wh.read("dim_date").join(before, "date_key", "left").join(views, "date_key", "left")
+    return hours.select("date_key", "year", "month", "day", "hour", F.coalesce("added", F.lit(True)).alias("added"), F.coalesce("views", F.lit(0)).cast("long").alias("views"))
+
+
+def location_country_backfill_job(spark, d):
+    """Every stored location after the repair, and whether it was filled."""
+    wh = _imported(spark, d, FACT, "dim_location")
+    backfill_countries(wh)
+    before = read_stored_star(spark, d)["dim_location"].select("location_key", F.col("country_code").isNull().alias("open"))
+    filled = (F.col("open") & F.col("country_code").isNotNull()).alias("filled")
+    return wh.read("dim_location").join(before, "location_key").select("location_key", "ip_address", "domain", "country_code", filled)
