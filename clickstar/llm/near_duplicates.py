@@ -6,7 +6,8 @@ either, so only those are joined; postings that no other document has are skippe
 the threshold are confirmed on the full shingle sets.
 
 Only groups are wanted, not all pairs in them, so pairs already known to be connected are not compared. Large
-groups are compared block by block, and a task returns at most one link per document.
+groups are compared block by block, and a task returns at most one link per document. Signatures are compared first:
+shingle sets are made, sent and never stored, and only for documents with a likely partner.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from clickstar.llm.scratch import Scratch
 from clickstar.llm.text_hash import mix, shingle_sets, text_chunks
 from clickstar.operators.graph import connected_components
 
-#: Documents in a block; a task compares two blocks at most.
-BLOCK = 256
+#: Documents in a block; a task compares two blocks at most. Signatures are small, so their blocks are wider.
+BLOCK, WIDE_BLOCK = 256, 2048
 
 
 def signatures(sets: np.ndarray, first: np.ndarray, coordinates: int) -> np.ndarray:
@@ -64,8 +65,26 @@ def _shingles(words: int):
             for at, data, offsets in text_chunks(batch.column("text")):
                 sets, edges = shingle_sets(data, offsets, words)
                 lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(sets.view(np.int64)))
-                part = batch.slice(at, len(lists))
-                yield pa.RecordBatch.from_arrays([part.column("node"), part.column("postings"), lists], names=["node", "postings", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column("node").slice(at, len(lists)), lists], names=["node", "shingles"])
+
+    return run
+
+
+def _signed(table: pa.Table) -> np.ndarray:
+    return table.column("postings").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+
+
+def _likely(min_matches: int):
+    """The rows of one cell with a partner that may be near and is not known to be connected."""
+
+    def run(table: pa.Table) -> pa.Table:
+        postings, label = _signed(table), table.column("label").to_numpy()
+        found = np.zeros(table.num_rows, dtype=bool)
+        for i in np.flatnonzero(table.column("asks").to_numpy()):
+            likely = ((postings == postings[i]).sum(axis=1) >= min_matches) & (label != label[i])
+            found |= likely
+            found[i] |= likely.any()
+        return table.drop_columns("postings").filter(pa.array(found))
 
     return run
 
@@ -79,8 +98,7 @@ def _compare(percent: int, min_matches: int):
         asks = np.flatnonzero(table.column("asks").to_numpy())
         a, b = [], []
         if node.size > 1:
-            postings, sets = (table.column(c).chunk(0) for c in ("postings", "shingles"))
-            postings = postings.flatten().to_numpy().reshape(node.size, -1)
+            postings, sets = _signed(table), table.column("shingles").chunk(0)
             size = sets.value_lengths().to_numpy()
             codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
             first = np.cumsum(size) - size
@@ -103,13 +121,31 @@ def _compare(percent: int, min_matches: int):
     return run
 
 
-def _block(size: str):
+def _block(size: str, block: int):
     """Which of as many blocks as ``size`` documents need."""
-    return F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / BLOCK)).cast("int")
+    return F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / block)).cast("int")
+
+
+def _cells(labelled: DataFrame, block: int) -> DataFrame:
+    """Deal each posting's documents into pairs of blocks: those outside its largest group, against all of the posting."""
+    parts = labelled.groupBy("posting", "label").agg(F.count(F.lit(1)).alias("n"))
+    main = parts.groupBy("posting").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n_all"))
+    main = main.where("n_main < n_all").withColumn("n_other", F.col("n_all") - F.col("n_main"))
+    mixed = labelled.join(main, "posting").withColumn("asks", F.col("label") != F.col("main"))
+    mixed = mixed.withColumns({"own": F.when(F.col("asks"), _block("n_other", block)).otherwise(-1 - _block("n_main", block)), "blocks": F.ceil(F.col("n_other") / block).cast("int"), "main_blocks": F.ceil(F.col("n_main") / block).cast("int")})
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    pairs = F.when(
+        F.col("asks"),
+        F.concat(
+            F.transform(others, lambda k: F.struct(F.greatest("own", k).alias("x"), F.least("own", k).alias("y"))),
+            F.transform(F.sequence(F.lit(1), F.col("main_blocks")), lambda k: F.struct(F.col("own").alias("x"), (-k).alias("y"))),
+        ),
+    ).otherwise(F.transform(others, lambda k: F.struct(k.alias("x"), F.col("own").alias("y"))))
+    return mixed.select("posting", F.explode(pairs).alias("pair"), "node", "label", "asks").select("posting", "pair.*", "node", "label", "asks")
 
 
 def near_duplicates(
-    documents: DataFrame, words: int = 5, percent: int = 80, coordinates: int = 32, min_matches: int = 16, carry: tuple[str, ...] = ()
+    documents: DataFrame, words: int = 5, percent: int = 80, coordinates: int = 32, min_matches: int = 14, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id and kept.
 
@@ -119,7 +155,7 @@ def near_duplicates(
     fewer words than a shingle has its whole sequence as one; without words (NULL, blank) it has none and
     links with nothing. ``carry`` names further columns to keep.
 
-    A pair at exactly 80 % agrees in fewer than 16 of 32 coordinates about once in 100,000 times.
+    A pair at exactly 80 % agrees in fewer than 14 of 32 coordinates about once in a million times.
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "near-duplicates")
@@ -138,40 +174,37 @@ def near_duplicates(
     buckets = prefix.groupBy("posting").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     led = scratch.save(prefix.join(buckets, "posting").groupBy("node").agg(F.min("leader").alias("leader")), "led")
 
-    texts = rows.join(led, rows["_row"] == led["node"]).select("node", "text").join(classes.select("node", "postings"), "node")
-    sets = scratch.save(texts.mapInArrow(_shingles(words), "node long, postings array<long>, shingles array<long>"), "sets")
+    signs = classes.select("node", "postings")
+    row = "node long, label long, asks boolean"
+
+    def links_in(cells: DataFrame, *cell: str) -> DataFrame:
+        asked = cells.select(F.col("node").alias("_row")).distinct()
+        texts = rows.select("_row", "text").join(asked, "_row").withColumnRenamed("_row", "node")
+        sets = texts.mapInArrow(_shingles(words), "node long, shingles array<long>")
+        return cells.join(signs, "node").join(sets, "node").groupBy(*cell).applyInArrow(_compare(percent, min_matches), "a long, b long")
 
-    compare = _compare(percent, min_matches)
     groups = led.groupBy("leader").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     dealt = led.join(groups, "leader")
-    members = dealt.where("node <> leader").select("node", "leader", _block("n").alias("block"))
+    members = dealt.where("node <> leader").select("node", "leader", _block("n", BLOCK).alias("block"))
     leaders = groups.select(F.col("leader").alias("node"), "leader", F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / BLOCK).cast("int") - 1)).alias("block"))
-    near = members.unionByName(leaders).join(sets, "node").withColumns({"label": F.col("node"), "asks": F.lit(True)})
-    links = scratch.save(near.groupBy("leader", "block").applyInArrow(compare, "a long, b long"), "links")
+    near = members.unionByName(leaders).withColumns({"label": F.col("node"), "asks": F.lit(True)}).select("leader", "block", "node", "label", "asks")
+    near = near.join(signs, "node").select(*near.columns, "postings").groupBy("leader", "block").applyInArrow(_likely(min_matches), f"leader long, block int, {row}")
+    links = scratch.save(links_in(scratch.save(near, "near"), "leader", "block"), "links")
 
     labels = connected_components(links)
     labelled = prefix.join(labels, prefix["posting"].isNotNull() & (prefix["node"] == labels["node"]), "left")
-    labelled = labelled.select(prefix["node"], "posting", F.coalesce("component", prefix["node"]).alias("label"))
-    parts = labelled.groupBy("posting", "label").agg(F.count(F.lit(1)).alias("n"))
-    main = parts.groupBy("posting").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n_all"))
-    main = main.where("n_main < n_all").withColumn("n_other", F.col("n_all") - F.col("n_main"))
-    mixed = labelled.join(main, "posting").withColumn("other", F.col("label") != F.col("main"))
-    mixed = mixed.withColumns({"own": F.when(F.col("other"), _block("n_other")).otherwise(-1 - _block("n_main")), "blocks": F.ceil(F.col("n_other") / BLOCK).cast("int"), "main_blocks": F.ceil(F.col("n_main") / BLOCK).cast("int")})
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    pairs = F.when(
-        F.col("other"),
-        F.concat(
-            F.transform(others, lambda k: F.struct(F.greatest("own", k).alias("x"), F.least("own", k).alias("y"))),
-            F.transform(F.sequence(F.lit(1), F.col("main_blocks")), lambda k: F.struct(F.col("own").alias("x"), (-k).alias("y"))),
-        ),
-    ).otherwise(F.transform(others, lambda k: F.struct(k.alias("x"), F.col("own").alias("y"))))
-    mixed = mixed.select("node", "posting", "label", F.explode(pairs).alias("pair"), F.col("other").alias("asks"))
-    rest = mixed.join(sets, "node").groupBy("posting", "pair").applyInArrow(compare, "a long, b long")
+    labelled = scratch.save(labelled.select("posting", prefix["node"], F.coalesce("component", prefix["node"]).alias("label")), "labelled")
+    cells = _cells(labelled, WIDE_BLOCK)
+    near = cells.join(signs, "node").select(*cells.columns, "postings").groupBy("posting", "x", "y").applyInArrow(_likely(min_matches), f"posting long, x int, y int, {row}")
+    near = scratch.save(near.select("posting", "node", "label").distinct(), "near-postings")
+    rest = links_in(scratch.save(_cells(near, BLOCK), "cells"), "posting", "x", "y")
     labels = connected_components(scratch.save(links.unionByName(rest), "all-links"))
 
     member = signed.join(classes.select(*alike, "node"), alike, "left").select("_row", "n_shingles", F.coalesce("node", "_row").alias("node"))
     member = member.join(labels, "node", "left").select("_row", "n_shingles", F.coalesce("component", "node").alias("component"))
     member = scratch.save(rows.select("_row", "doc_id").join(member, "_row"), "members")
+    for name in ("signed", "classes", "prefix", "led", "near", "links", "labelled", "near-postings", "cells", "all-links"):
+        scratch.drop(name)
     smallest = member.groupBy("component").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
     found = member.join(smallest, "component").select("_row", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("_row") == F.col("first._row")).alias("kept"))
     return found.join(rows.select("_row", *carry), "_row").drop("_row") if carry else found.drop("_row")
