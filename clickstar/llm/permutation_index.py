@@ -56,7 +56,8 @@ def _search(pivots: np.ndarray, k: int, share: float, least: int):
                 others = listed[ids[listed] != ids[q]]
                 footrule = np.abs(ranks[others] - ranks[q]).sum(axis=1, dtype=np.int64)
                 best = others[np.argsort(footrule, kind="stable")[:keep]]
-                score = vectors[best] @ vectors[q] / (norms[best] * norms[q])
+                # Summed row by row, so that equal vectors score alike wherever they stand.
+                score = (vectors[best] * vectors[q]).sum(axis=1) / (norms[best] * norms[q])
                 top = np.lexsort((ids[best], -score))[:k]
                 out += [(ids[q], ids[best[i]], score[i]) for i in top]
         columns = list(zip(*out)) or [[], [], []]

@@ -2,6 +2,8 @@
 
 import hashlib
 import itertools
+import json
+import os
 import random
 import zlib
 from collections import defaultdict
@@ -161,11 +163,18 @@ def test_packed_pieces_give_back_every_text(spark, odd_texts):
         assert end == 256 or end.bit_count() == 1
 
 
-def test_word_tokenizer_equals_whole_text():
-    content = tokenizer_json()
+def tokenizer_contents():
+    """The default tokenizer, the same one without its normaliser, which then keeps case, and one that keeps white space."""
+    default = json.loads(tokenizer_json())
+    return [json.dumps(default), json.dumps(default | {"normalizer": None}), tokenizer_json(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))]
+
+
+@pytest.mark.parametrize("which", range(3))
+def test_word_tokenizer_equals_whole_text(which):
+    content = tokenizer_contents()[which]
     tokenizer, words = Tokenizer.from_str(content), WordTokenizer(content)
     tokenizer.encode_special_tokens = True
-    for text in ("it's can't ''s İstanbul ΑΣ ß é", "a\x1cb\x85c d", "don't!!'sx 12345 <|endoftext|> a\x00b 😀"):
+    for text in ("it's can't ''s İstanbul ΑΣ ß é", "a\x1cb\x85c d", "Hello World  hello World", "don't!!'sx 12345 <|endoftext|> a\x00b 😀"):
         assert np.frombuffer(words.ids(text), dtype=words.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 

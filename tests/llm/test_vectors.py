@@ -78,6 +78,18 @@ def test_tasks_stay_small_in_a_large_group(spark, monkeypatch):
     assert nearest_neighbours(rows, rows, pivots=4, posted=4).count() == 5 * 600
 
 
+def test_exact_copies_rank_by_id(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    monkeypatch.setattr(permutation_index, "BLOCK", 7)
+    for width in (7, 64):
+        copies = [[float(x) for x in v] for v in rng.standard_normal((12, width)).repeat(9, axis=0)]
+        rows = spark.createDataFrame(list(enumerate(copies)), "vec_id long, embedding array<float>")
+        out = {(r.query_id, r["rank"]): r.vec_id for r in nearest_neighbours(rows, rows).collect()}
+        for query in range(len(copies)):
+            first = query // 9 * 9
+            assert [out[query, k] for k in range(1, 6)] == [i for i in range(first, first + 9) if i != query][:5]
+
+
 def test_bounded_samples_are_the_smallest_hashes(spark):
     rows = spark.range(5_000).withColumnRenamed("id", "vec_id")
     hashed = sorted(rows.select(F.xxhash64("vec_id").alias("h"), "vec_id").collect())
