@@ -33,30 +33,22 @@ def _earlier(df: DataFrame, batch_id: int) -> DataFrame:
 
 
 class WindowedViewCounter:
-    """Views per hour-long event-time window and site country.
+    """Views per hour-long event-time window and site country; finished windows are appended to a table, each once.
 
-    A view is an id's first message in message order; ids already stored in
-    the fact, or counted by an earlier batch, are skipped. The watermark lags
-    the largest event time of earlier batches by ``lag``; a view whose window
-    ended before it is dropped, as a late arrival.
+    A view is an id's first message in message order; ids already stored in the fact, or counted by an earlier
+    batch, are skipped. The watermark lags the largest event time seen by ``lag``. A window is open until the
+    watermark passes its end. Then its counts move to the output, and views that arrive later are dropped.
     """
 
-    ID_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("batch_id", T.LongType())])
-    MARK_SCHEMA = T.StructType([T.StructField("max_s", T.LongType()), T.StructField("batch_id", T.LongType())])
-    COUNT_SCHEMA = T.StructType(
-        [
-            T.StructField("window_start", T.TimestampNTZType()),
-            T.StructField("country_code", T.StringType()),
-            T.StructField("views", T.LongType()),
-            T.StructField("batch_id", T.LongType()),
-        ]
-    )
+    ID_SCHEMA = "id STRING, batch_id BIGINT"
+    MARK_SCHEMA = "max_s BIGINT, batch_id BIGINT"
+    COUNT_SCHEMA = "window_start TIMESTAMP_NTZ, country_code STRING, views BIGINT, batch_id BIGINT"
 
     def __init__(self, spark: SparkSession, folder: str, stored_ids: DataFrame, lag: timedelta = timedelta(hours=2)):
         self.spark = spark
         self.folder = folder
         self.stored_ids = stored_ids.select(F.col("view_id").alias("id"))
-        self.lag = lag
+        self.lag = int(lag.total_seconds())
 
     def _read(self, name, schema) -> DataFrame:
         path = f"{self.folder}/{name}"
@@ -64,6 +56,9 @@ class WindowedViewCounter:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(_batch_path(f"{self.folder}/{name}", batch_id))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         enriched = enrich_batch(batch).where(F.col("id").isNotNull())
         views = first_per_id(enriched, [*MESSAGE_ORDER, "event_ts", "country_code"])
@@ -71,24 +66,34 @@ class WindowedViewCounter:
         views = views.join(self.stored_ids, "id", "left_anti").join(seen, "id", "left_anti")
         views = views.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            mark = _earlier(self._read("marks", self.MARK_SCHEMA), batch_id).agg(F.max("max_s")).collect()[0][0]
+            marks = _earlier(self._read("marks", self.MARK_SCHEMA), batch_id)
+            last, mark = marks.agg(F.max("batch_id"), F.max("max_s")).first()
             timed = views.where(F.col("event_ts").isNotNull()).withColumn("window_start", hour_start(F.col("event_ts")))
+            end = ntz_epoch_seconds(F.col("window_start")) + 3600
             if mark is not None:
-                watermark = mark - int(self.lag.total_seconds())
-                window_end = ntz_epoch_seconds(F.col("window_start")) + 3600
-                timed = timed.where(window_end > F.lit(watermark))
-            counts = timed.groupBy("window_start", "country_code").agg(F.count(F.lit(1)).alias("views"))
-            counts.write.mode("overwrite").parquet(_batch_path(f"{self.folder}/counts", batch_id))
-            views.select("id").write.mode("overwrite").parquet(_batch_path(f"{self.folder}/ids", batch_id))
-            views.agg(F.max(ntz_epoch_seconds(F.col("event_ts"))).alias("max_s")).write.mode("overwrite").parquet(
-                _batch_path(f"{self.folder}/marks", batch_id)
-            )
+                timed = timed.where(end > mark - self.lag)
+            new = timed.groupBy("window_start", "country_code").agg(F.count(F.lit(1)).alias("views"))
+            held = self._read("open", self.COUNT_SCHEMA).where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+            counts = held.unionByName(new).groupBy("window_start", "country_code").agg(F.sum("views").alias("views"))
+            newest = views.agg(F.max(ntz_epoch_seconds(F.col("event_ts"))).alias("max_s"))
+            reached = max((s for s in (mark, newest.first()[0]) if s is not None), default=None)
+            finished = end <= reached - self.lag if reached is not None else F.lit(False)
+            self._write(counts.where(finished), "finished", batch_id)
+            self._write(counts.where(~finished), "open", batch_id)
+            self._write(views.select("id"), "ids", batch_id)
+            self._write(newest, "marks", batch_id)
         finally:
             views.unpersist()
 
+    def finished(self) -> DataFrame:
+        """Windows that the watermark has passed; their counts never change again."""
+        return self._read("finished", self.COUNT_SCHEMA).drop("batch_id")
+
     def result(self) -> DataFrame:
-        counts = self._read("counts", self.COUNT_SCHEMA)
-        return counts.groupBy("window_start", "country_code").agg(F.sum("views").cast("long").alias("views"))
+        """Finished windows and those still open, as counted so far."""
+        last = self._read("marks", self.MARK_SCHEMA).agg(F.max("batch_id")).first()[0]
+        still_open = self._read("open", self.COUNT_SCHEMA).where(F.col("batch_id") == F.lit(last))
+        return self.finished().unionByName(still_open.drop("batch_id"))
 
 
 class RejectRateMonitor:

@@ -34,12 +34,8 @@ def test_jdbc_scan_is_split_independent_and_write_is_idempotent(spark, sf0001):
     # A repeated primary key is rejected by the database itself.
     stores = read_table(spark, sf0001, "wh_store")
     write_if_absent(stores, url, "dim_store", "store_key", DERBY)
-    try:
+    with pytest.raises(Exception, match="duplicate key value"):
         stores.limit(1).write.mode("append").jdbc(url, "dim_store", properties=DERBY)
-        accepted = True
-    except Exception:
-        accepted = False
-    assert not accepted
 
 
 def _files(path):
@@ -87,6 +83,8 @@ def test_jdbc_write_refuses_text_that_its_column_would_cut(spark):
     assert write_if_absent(fits, url, "dim_referrer", "referrer_key", DERBY) == 1
     with pytest.raises(ValueError, match="1500 characters"):
         write_if_absent(spark.createDataFrame([(2, "x" * 1500)], schema), url, "dim_referrer", "referrer_key", DERBY)
+    with pytest.raises(ValueError, match="1200 characters"):
+        write_if_absent(spark.createDataFrame([(2, "\U0001f600" * 600)], schema), url, "dim_referrer", "referrer_key", DERBY)
     assert read_jdbc_table(spark, url, "dim_referrer", "referrer_key", 2, DERBY, schema).count() == 1
 
 

@@ -15,6 +15,7 @@ from clickstar.sources.tables import read_messages, read_table
 from clickstar.sources.topic import topic_files_stream, topic_stream
 from clickstar.streaming.monitors import RejectRateMonitor, RunningTopProducts, WindowedViewCounter
 from clickstar.streaming.star import run_until_caught_up, start_star_stream
+from helpers import event, messages, record
 
 
 def _folder(name):
@@ -104,6 +105,22 @@ def test_windowed_views_in_one_batch_count_every_new_view(spark, sf0001):
     assert _rows(counter.result()) == _rows(want)
 
 
+def test_windows_close_once_behind_the_watermark(spark):
+    counter = WindowedViewCounter(spark, _folder("windows"), spark.createDataFrame([("stored",)], "view_id string"))
+
+    def arrive(batch_id, *views):
+        counter(messages(spark, [record(event(i, site="de", local_time=f"2025-11-03 {t}"), offset=n) for n, (i, t) in enumerate(views)]), batch_id)
+        return {r.window_start.hour: r.views for r in counter.finished().collect()}, {r.window_start.hour: r.views for r in counter.result().collect()}
+
+    assert arrive(0, ("a", "09:10:00"), ("b", "09:50:00"), ("c", "11:30:00"), ("stored", "09:00:00")) == ({}, {9: 2, 11: 1})
+    # The watermark still stands at 09:30, so a late view counts; a repeated id does not.
+    for _ in range(2):  # the batch is replayed
+        assert arrive(1, ("d", "09:05:00"), ("a", "09:10:00"), ("e", "12:00:00")) == ({9: 3}, {9: 3, 11: 1, 12: 1})
+    assert arrive(2, ("too late", "09:59:59"), ("f", "11:00:00")) == ({9: 3}, {9: 3, 11: 2, 12: 1})
+    assert arrive(3) == ({9: 3}, {9: 3, 11: 2, 12: 1})
+    assert arrive(4, ("g", "23:00:00")) == ({9: 3, 11: 2, 12: 1}, {9: 3, 11: 2, 12: 1, 23: 1})
+
+
 def test_reject_rate_over_batches_equals_whole_table(spark, sf0001):
     folder = _topic_files(spark, sf0001, 4)
     monitor = RejectRateMonitor(spark, _folder("rate"))
