@@ -45,9 +45,15 @@ def assign_shards(documents: DataFrame, max_bytes: int, levels: int = 10) -> Dat
         cells = scratch.save(cells, f"cells-{depth}")
         above = cells.select("*", F.explode(F.sequence(F.lit(base), F.lit(depth))).alias("depth"))
         at = above.withColumn("_at", F.expr(f"shiftright(_cell, {depth} - depth)"))
-        sums = at.groupBy("depth", "_at").agg(F.sum("b").alias("shard_bytes"), F.sum("n").alias("shard_documents"))
         fits = (F.col("shard_bytes") <= max_bytes) | (F.col("shard_documents") == 1)
-        leaf = at.join(sums.where(fits).hint("merge"), ["depth", "_at"]).groupBy("_cell").agg(F.min_by(F.struct("depth", "_at", "shard_bytes", "shard_documents"), "depth").alias("_leaf"))
+        sums = at.groupBy("depth", "_at").agg(F.sum("b").alias("shard_bytes"), F.sum("n").alias("shard_documents")).withColumn("fits", fits)
+        sums = scratch.save(sums, f"sums-{depth}")
+        # A shard fits where the prefix one bit shorter does not. It is then spelled out into its cells.
+        halves = F.explode(F.array(F.col("_at") * 2, F.col("_at") * 2 + 1)).alias("_at")
+        split = sums.where("NOT fits").select((F.col("depth") + 1).alias("depth"), halves)
+        shards = sums.where("fits").join(split, ["depth", "_at"], "left_semi").unionByName(sums.where(F.col("fits") & (F.col("depth") == base)))
+        first, after = (F.expr(f"shiftleft({at}, {depth} - depth)") for at in ("_at", "_at + 1"))
+        leaf = shards.select(F.explode(F.sequence(first, after - 1)).alias("_cell"), F.struct("depth", "_at", "shard_bytes", "shard_documents").alias("_leaf"))
         leaf = scratch.save(leaf, f"directory-{depth}")
         open_ = open_.withColumn("_cell", _prefix(depth))
         placed.append(open_.join(leaf, "_cell").select("doc_id", "n_bytes", _name("_leaf.depth", "_leaf._at").alias("shard"), "_leaf.depth", "_leaf.shard_bytes", "_leaf.shard_documents"))
@@ -57,7 +63,7 @@ def assign_shards(documents: DataFrame, max_bytes: int, levels: int = 10) -> Dat
         if depth == HASH_BITS:
             placed.append(_overflow(open_, max_bytes, scratch))
             break
-        base = depth
+        base, step = depth, levels
     return reduce(DataFrame.unionByName, placed)
 
 

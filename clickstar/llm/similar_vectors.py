@@ -42,8 +42,9 @@ class Quantiser:
 
     def lists_within(self, points: np.ndarray, own: np.ndarray, radius: float) -> np.ndarray:
         """Which lists can hold a point at most ``radius`` away: those whose border is no farther."""
-        squares = ((points[:, None, :] - self.centres[None]) ** 2).sum(axis=2)
-        apart = np.sqrt(np.maximum(((self.centres[own][:, None, :] - self.centres[None]) ** 2).sum(axis=2), 0))
+        lengths, home = (self.centres**2).sum(axis=1), self.centres[own]
+        squares = lengths - 2 * points @ self.centres.T
+        apart = np.sqrt(np.maximum(lengths + lengths[own][:, None] - 2 * home @ self.centres.T, 0))
         return squares - squares[np.arange(len(points)), own][:, None] <= 2 * radius * apart + 1e-9
 
     def distances(self, points: np.ndarray, centre: int, codes: np.ndarray) -> np.ndarray:
