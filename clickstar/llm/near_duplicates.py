@@ -7,7 +7,7 @@ the threshold are confirmed on the full shingle sets.
 
 Only groups are wanted, not all pairs in them, so pairs already known to be connected are not compared. Large
 groups are compared block by block, and a task returns at most one link per document. Signatures are compared first:
-shingle sets are made, sent and never stored, and only for documents with a likely partner.
+texts are sent, and their shingle sets made, only for documents with a likely partner.
 """
 
 from __future__ import annotations
@@ -59,17 +59,6 @@ def _sign(words: int, coordinates: int):
     return run
 
 
-def _shingles(words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, data, offsets in text_chunks(batch.column("text")):
-                sets, edges = shingle_sets(data, offsets, words)
-                lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(sets.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column("node").slice(at, len(lists)), lists], names=["node", "shingles"])
-
-    return run
-
-
 def _signed(table: pa.Table) -> np.ndarray:
     return table.column("postings").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
@@ -89,7 +78,7 @@ def _likely(min_matches: int):
     return run
 
 
-def _compare(percent: int, min_matches: int):
+def _compare(words: int, percent: int, min_matches: int):
     """Links between the documents of one task that were not known to be connected, as few as connect them."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -98,9 +87,10 @@ def _compare(percent: int, min_matches: int):
         asks = np.flatnonzero(table.column("asks").to_numpy())
         a, b = [], []
         if node.size > 1:
-            postings, sets = _signed(table), table.column("shingles").chunk(0)
-            size = sets.value_lengths().to_numpy()
-            codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+            postings = _signed(table)
+            sets = [shingle_sets(data, offsets, words) for _, data, offsets in text_chunks(table.column("text").chunk(0))]
+            size = np.concatenate([np.diff(edges) for _, edges in sets])
+            codes = np.unique(np.concatenate([s for s, _ in sets]), return_inverse=True)[1]
             first = np.cumsum(size) - size
             label = np.unique(label, return_inverse=True)[1]
             marked = np.zeros(codes.size + 1, dtype=bool)
@@ -178,10 +168,8 @@ def near_duplicates(
     row = "node long, label long, asks boolean"
 
     def links_in(cells: DataFrame, *cell: str) -> DataFrame:
-        asked = cells.select(F.col("node").alias("_row")).distinct()
-        texts = rows.select("_row", "text").join(asked, "_row").withColumnRenamed("_row", "node")
-        sets = texts.mapInArrow(_shingles(words), "node long, shingles array<long>")
-        return cells.join(signs, "node").join(sets, "node").groupBy(*cell).applyInArrow(_compare(percent, min_matches), "a long, b long")
+        texts = rows.select(F.col("_row").alias("node"), "text")
+        return cells.join(signs, "node").join(texts, "node").groupBy(*cell).applyInArrow(_compare(words, percent, min_matches), "a long, b long")
 
     groups = led.groupBy("leader").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     dealt = led.join(groups, "leader")
