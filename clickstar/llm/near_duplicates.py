@@ -6,8 +6,9 @@ either, so only those are joined; postings that no other document has are skippe
 the threshold are confirmed on the full shingle sets.
 
 Only groups are wanted, not all pairs in them, so pairs already known to be connected are not compared. Large
-groups are compared block by block, and a task returns at most one link per document. Signatures are compared first:
-texts are sent, and their shingle sets made, only for documents with a likely partner.
+groups are compared block by block, and a task returns at most one link per document. First, each document meets
+those of one posting. Then all postings that still hold several groups are searched for likely partners by signature,
+and shingle sets are sent only for those.
 """
 
 from __future__ import annotations
@@ -59,6 +60,17 @@ def _sign(words: int, coordinates: int):
     return run
 
 
+def _shingles(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, data, offsets in text_chunks(batch.column("text")):
+                sets, edges = shingle_sets(data, offsets, words)
+                lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(sets.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column("node").slice(at, len(lists)), lists], names=["node", "shingles"])
+
+    return run
+
+
 def _signed(table: pa.Table) -> np.ndarray:
     return table.column("postings").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
@@ -78,7 +90,7 @@ def _likely(min_matches: int):
     return run
 
 
-def _compare(words: int, percent: int, min_matches: int):
+def _compare(percent: int, min_matches: int):
     """Links between the documents of one task that were not known to be connected, as few as connect them."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -87,10 +99,9 @@ def _compare(words: int, percent: int, min_matches: int):
         asks = np.flatnonzero(table.column("asks").to_numpy())
         a, b = [], []
         if node.size > 1:
-            postings = _signed(table)
-            sets = [shingle_sets(data, offsets, words) for _, data, offsets in text_chunks(table.column("text").chunk(0))]
-            size = np.concatenate([np.diff(edges) for _, edges in sets])
-            codes = np.unique(np.concatenate([s for s, _ in sets]), return_inverse=True)[1]
+            postings, sets = _signed(table), table.column("shingles").chunk(0)
+            size = sets.value_lengths().to_numpy()
+            codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
             first = np.cumsum(size) - size
             label = np.unique(label, return_inverse=True)[1]
             marked = np.zeros(codes.size + 1, dtype=bool)
@@ -168,16 +179,17 @@ def near_duplicates(
     row = "node long, label long, asks boolean"
 
     def links_in(cells: DataFrame, *cell: str) -> DataFrame:
-        texts = rows.select(F.col("_row").alias("node"), "text")
-        return cells.join(signs, "node").join(texts, "node").groupBy(*cell).applyInArrow(_compare(words, percent, min_matches), "a long, b long")
+        asked = cells.select(F.col("node").alias("_row")).distinct()
+        texts = rows.select("_row", "text").join(asked, "_row").withColumnRenamed("_row", "node")
+        sets = texts.mapInArrow(_shingles(words), "node long, shingles array<long>")
+        return cells.join(signs, "node").join(sets, "node").groupBy(*cell).applyInArrow(_compare(percent, min_matches), "a long, b long")
 
     groups = led.groupBy("leader").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     dealt = led.join(groups, "leader")
     members = dealt.where("node <> leader").select("node", "leader", _block("n", BLOCK).alias("block"))
     leaders = groups.select(F.col("leader").alias("node"), "leader", F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / BLOCK).cast("int") - 1)).alias("block"))
     near = members.unionByName(leaders).withColumns({"label": F.col("node"), "asks": F.lit(True)}).select("leader", "block", "node", "label", "asks")
-    near = near.join(signs, "node").select(*near.columns, "postings").groupBy("leader", "block").applyInArrow(_likely(min_matches), f"leader long, block int, {row}")
-    links = scratch.save(links_in(scratch.save(near, "near"), "leader", "block"), "links")
+    links = scratch.save(links_in(near, "leader", "block"), "links")
 
     labels = connected_components(links)
     labelled = prefix.join(labels, prefix["posting"].isNotNull() & (prefix["node"] == labels["node"]), "left")
@@ -191,7 +203,7 @@ def near_duplicates(
     member = signed.join(classes.select(*alike, "node"), alike, "left").select("_row", "n_shingles", F.coalesce("node", "_row").alias("node"))
     member = member.join(labels, "node", "left").select("_row", "n_shingles", F.coalesce("component", "node").alias("component"))
     member = scratch.save(rows.select("_row", "doc_id").join(member, "_row"), "members")
-    for name in ("signed", "classes", "prefix", "led", "near", "links", "labelled", "near-postings", "cells", "all-links"):
+    for name in ("signed", "classes", "prefix", "led", "links", "labelled", "near-postings", "cells", "all-links"):
         scratch.drop(name)
     smallest = member.groupBy("component").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
     found = member.join(smallest, "component").select("_row", "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("_row") == F.col("first._row")).alias("kept"))
