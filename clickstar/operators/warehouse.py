@@ -27,6 +27,7 @@ from clickstar.operators.decode import MALFORMED, MISSING_ID, decode_messages, r
 from clickstar.operators.dedup import first_per_id
 from clickstar.operators.dimensions import DIMENSIONS, candidates
 from clickstar.operators.enrich import enrich_events
+from clickstar.operators.membership import possible_members
 from clickstar.sources.tables import spread
 from clickstar.schemas import MESSAGE_ORDER, REJECT_SCHEMA, STAR_SCHEMAS, STAR_TABLES, struct_of
 
@@ -35,6 +36,7 @@ REJECTS = "rejected_events"
 STAGING = "_staging"
 VERSIONS = "_versions"
 LOAD_LOG = "load_log"
+EXPIRED_IDS = "expired_view_ids"
 LOAD_LOG_SCHEMA = "input BIGINT, malformed BIGINT, missing_id BIGINT, accepted BIGINT, already_stored BIGINT, added BIGINT, repeats BIGINT"
 
 # Columns of an enriched batch that the loader keeps (and persists) once per batch.
@@ -126,17 +128,17 @@ class Warehouse:
 
     def path(self, table: str) -> str:
         """The folder that holds the table now."""
-        versions = self._versions(table)
+        versions = self.versions(table)
         return f"{self.root}/{versions[-1] if versions else table}"
 
-    def _versions(self, table: str) -> list[str]:
+    def versions(self, table: str) -> list[str]:
         """Folders that replaced the table's first one, oldest first; each is the name of an empty marker file."""
         fs, p = _fs(self.spark, f"{self.root}/{VERSIONS}/{table}")
         return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
 
     def new_version(self, table: str) -> str:
         """A name for a folder that may replace the table's current one."""
-        versions = self._versions(table)
+        versions = self.versions(table)
         number = int(versions[-1].split("-")[-2]) + 1 if versions else 1
         return f"{table}-{number:08d}-{uuid.uuid4().hex}"
 
@@ -176,8 +178,17 @@ class Warehouse:
         base = self.spark.read.schema(schema).parquet(self.base[table])
         return base.unionByName(own)
 
+    def view_ids(self) -> DataFrame:
+        """Ids of all views ever stored, those of expired views included."""
+        ids, expired = self.read(FACT).select("view_id"), f"{self.root}/{EXPIRED_IDS}"
+        if not path_exists(self.spark, expired):
+            return ids
+        return ids.unionByName(self.spark.read.schema("view_id STRING, version STRING").parquet(expired).select("view_id"))
+
     def read_rejects(self) -> DataFrame:
-        schema = T.StructType(REJECT_SCHEMA.fields + [T.StructField("run", T.StringType()), T.StructField("batch_id", T.StringType())])
+        """Quarantined messages of all loads; ``topic`` is NULL where an earlier release did not keep it."""
+        more = [T.StructField(name, T.StringType()) for name in ("topic", "run", "batch_id")]
+        schema = T.StructType(REJECT_SCHEMA.fields + more)
         return self.spark.read.schema(schema).parquet(self.path(REJECTS))
 
     def read_load_log(self) -> DataFrame:
@@ -261,10 +272,11 @@ def enrich_batch(messages: DataFrame) -> DataFrame:
     Rejected rows keep their raw value (for the quarantine table) and a reason;
     accepted rows drop it.
     """
-    decoded = decode_messages(messages, keep=("partition", "offset", "value"))
+    decoded = decode_messages(messages, keep=("topic", "partition", "offset", "value"))
     enriched = enrich_events(decoded)
     return enriched.select(
         *BATCH_COLUMNS,
+        F.when(F.col("id").isNull(), F.col("topic")).alias("reject_topic"),
         F.when(F.col("id").isNull(), F.col("value")).alias("reject_value"),
         reject_reason(F.col("is_object"), F.col("id")).alias("reason"),
     )
@@ -310,13 +322,13 @@ class StarLoader:
         ingested_at = ingested_at or datetime.now(timezone.utc)
         batch = enrich_batch(spread(messages)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch.count()
+            size = batch.count()
             accepted = batch.where(F.col("id").isNotNull())
             # Rejects, new members and the batch's first message per id do not depend on each other.
             message_counts, news, flagged = run_concurrently(
                 lambda: self._write_rejects(batch, run, batch_id),
                 lambda: self._stage_new_members(accepted, batch_id),
-                lambda: self._stage_first_messages(accepted, batch_id),
+                lambda: self._stage_first_messages(accepted, batch_id, size),
             )
             self._phase("rejects", batch_id)
             new_members = self._load_dimensions(news)
@@ -338,7 +350,7 @@ class StarLoader:
     def _write_rejects(self, batch: DataFrame, run: str, batch_id: str) -> dict:
         """Write this batch's rejects (replacing an earlier attempt's) and count messages by outcome."""
         rejects = batch.where(F.col("id").isNull()).select(
-            "partition", "offset", F.col("reject_value").alias("value"), "reason"
+            "partition", "offset", F.col("reject_value").alias("value"), "reason", F.col("reject_topic").alias("topic")
         )
         rejects.hint("rebalance").write.mode("overwrite").parquet(self.warehouse.batch_path(REJECTS, run, batch_id))
         r = batch.agg(
@@ -396,13 +408,13 @@ class StarLoader:
             run_concurrently(*writes)
         return {name: int(r["rows"]) for name, r in stats.items()}
 
-    def _stage_first_messages(self, accepted: DataFrame, batch_id: str) -> DataFrame:
+    def _stage_first_messages(self, accepted: DataFrame, batch_id: str, size: int) -> DataFrame:
         """One row per id of the batch (its first message, a message count), flagged when already stored."""
         first = first_per_id(
             accepted, [c for c in BATCH_COLUMNS if c not in ("partition", "offset")], count_as="messages"
         )
-        # Stored ids that this batch carries; the batch's ids are the side that is broadcast.
-        stored_ids = self.warehouse.read(FACT).select(F.col("view_id").alias("id"))
+        # Stored ids that this batch carries; only those that pass the batch's filter leave the tasks that read them.
+        stored_ids = possible_members(self.warehouse.view_ids().withColumnRenamed("view_id", "id"), "id", accepted.select("id"), size)
         existing = stored_ids.join(first.select("id"), "id", "left_semi").distinct()
         flagged = first.join(existing.withColumn("stored", F.lit(True)), "id", "left")
         return self._staged(flagged, batch_id, "first")

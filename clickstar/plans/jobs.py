@@ -21,7 +21,9 @@ from clickstar.operators.dimensions import BY_NAME, DIMENSIONS, candidates
 from clickstar.operators.enrich import enrich_events
 from clickstar.operators.graph import device_ip_clusters as _clusters
 from clickstar.operators.load_history import load_latency_by_batch
+from clickstar.operators.retention import expire_views, read_history
 from clickstar.operators.rewrites import backfill_countries, repair_date_keys
+from clickstar.operators.sites import location_history, site_silences
 from clickstar.operators.warehouse import (
     FACT,
     StarLoader,
@@ -82,7 +84,7 @@ def rejected_events_job(spark, d):
     wh = Warehouse.fresh(spark, "quarantine")
     rej = rejected_events(read_messages(spark, d))
     rej.write.mode("overwrite").parquet(wh.batch_path("rejected_events", "batch", "0"))
-    return wh.read_rejects().drop("run", "batch_id")
+    return wh.read_rejects().drop("topic", "run", "batch_id")
 
 
 def _enriched_columns(spark, d, cols):
@@ -565,3 +567,21 @@ def location_country_backfill_job(spark, d):
     before = read_stored_star(spark, d)["dim_location"].select("location_key", F.col("country_code").isNull().alias("open"))
     filled = (F.col("open") & F.col("country_code").isNotNull()).alias("filled")
     return wh.read("dim_location").join(before, "location_key").select("location_key", "ip_address", "domain", "country_code", filled)
+
+
+# ---------------------------------------------------------------- sites and retention
+
+
+def site_silences_job(spark, d, minutes: int = 60):
+    return site_silences(read_messages(spark, d), minutes)
+
+
+def location_history_job(spark, d):
+    return location_history(read_table(spark, d, "wh_view"))
+
+
+def expire_old_views_job(spark, d, keep_days: int = 30):
+    """Daily counts of the views that expire from a copy of the exported star."""
+    wh = _imported(spark, d, *STAR_TABLES)
+    expire_views(wh, keep_days)
+    return read_history(wh)[1]
