@@ -327,7 +327,7 @@ class StarLoader:
             # Rejects, new members and the batch's first message per id do not depend on each other.
             message_counts, news, flagged = run_concurrently(
                 lambda: self._write_rejects(batch, run, batch_id),
-                lambda: self._stage_new_members(accepted, batch_id),
+                lambda: self._stage_new_members({d.name: candidates(accepted, d.name) for d in DIMENSIONS}, batch_id),
                 lambda: self._stage_first_messages(accepted, batch_id, size),
             )
             self._phase("rejects", batch_id)
@@ -360,13 +360,20 @@ class StarLoader:
         ).collect()[0]
         return r.asDict()
 
-    def _stage_new_members(self, accepted: DataFrame, batch_id: str) -> DataFrame:
+    def add_members(self, members: dict[str, DataFrame], batch_id: str) -> dict:
+        """Add those ``members`` of the six dimensions whose natural key is new; returns how many each gained."""
+        try:
+            return self._load_dimensions(self._stage_new_members(members, batch_id))
+        finally:
+            self._remove_staging()
+
+    def _stage_new_members(self, members: dict[str, DataFrame], batch_id: str) -> DataFrame:
         """New members of all six dimensions (natural key not stored), with keys, in one staged table."""
         parts = []
         for dim in DIMENSIONS:
             stored = self.warehouse.read(dim.name)
             natural = list(dim.natural)
-            new = dim.with_keys(candidates(accepted, dim.name).join(stored.select(*natural), natural, "left_anti"))
+            new = dim.with_keys(members[dim.name].join(stored.select(*natural), natural, "left_anti"))
             parts.append(_widen(new, dim))
         return self._staged(_union_all(parts), batch_id, "members")
 

@@ -28,3 +28,18 @@ def wide_views(star: dict[str, DataFrame]) -> DataFrame:
 def write_wide_views(star: dict[str, DataFrame], path: str) -> None:
     """Write the flat table to a new folder, partitioned by event_date, large days in several files."""
     wide_views(star).hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
+
+
+def named_members(star: dict[str, DataFrame]) -> DataFrame:
+    """Every stored view with the natural keys of its members and its country: what it means, whatever its keys are."""
+    named = {
+        "dim_product": ("product_key", ["product_id"]),
+        "dim_store": ("store_key", ["store_id"]),
+        "dim_location": ("location_key", ["ip_address", "country_code"]),
+        "dim_referrer": ("referrer_key", ["referrer_domain"]),
+        "dim_device": ("device_key", ["browser", "os", "device_type"]),
+    }
+    out = star["fact_product_view"].select("view_id", *[key for key, _ in named.values()])
+    for table, (key, attributes) in named.items():
+        out = out.join(star[table].select(key, *attributes), key, "left")
+    return out.select("view_id", *[a for _, attributes in named.values() for a in attributes])

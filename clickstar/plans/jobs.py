@@ -21,6 +21,7 @@ from clickstar.operators.dimensions import BY_NAME, DIMENSIONS, candidates
 from clickstar.operators.enrich import enrich_events
 from clickstar.operators.graph import device_ip_clusters as _clusters
 from clickstar.operators.load_history import load_latency_by_batch
+from clickstar.operators.recovery import recover_rejects
 from clickstar.operators.retention import expire_views, read_history
 from clickstar.operators.rewrites import backfill_countries, repair_date_keys
 from clickstar.operators.sites import location_history, site_silences
@@ -585,3 +586,9 @@ def expire_old_views_job(spark, d, keep_days: int = 30):
     wh = _imported(spark, d, *STAR_TABLES)
     expire_views(wh, keep_days)
     return read_history(wh)[1]
+
+
+def recover_rejects_job(spark, d):
+    """Load every message, then repair and load what can be saved of the quarantine; what became of each reject."""
+    wh, _ = _loaded(spark, d)
+    return recover_rejects(wh)
