@@ -156,12 +156,13 @@ def _weigh(theta: np.ndarray, same: list[str]):
 
 
 def score_toxicity(
-    documents: DataFrame, labels: DataFrame, max_training: int = 12_000, max_vocabulary: int = 2_000, carry: tuple[str, ...] = ()
+    documents: DataFrame, labels: DataFrame, max_training: int = 12_000, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Per document: doc_id, held_out, score (0 to 1, higher is more toxic) and predicted (1 from 0.7 on).
 
     Lexicons come from the ``toxic`` label of at most ``max_training`` documents, near copies counted once; a third
-    of all ids is held out.
+    of all ids is held out. They take every word that nearly only toxic documents hold, if a fiftieth of those do; words
+    in a tenth of all these documents give the classifier something to weigh in clean ones.
     The label model counts the votes on all documents, and the classifier learns from its posteriors on at most
     ``max_training`` documents, labelled or not. Whole texts are read; a NULL or empty one scores like a text
     without any listed word. ``carry`` names further columns to keep.
@@ -176,10 +177,10 @@ def score_toxicity(
     sample = texts.join(F.broadcast(chosen), "doc_id").select("label", "text")
     counted = sample.mapInArrow(_count, "feature long, root long, texts long, toxic double").groupBy("feature", "root").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     counted = scratch.save(counted, "features")
-    n_toxic, share = chosen.agg(F.sum("label"), F.avg("label")).first()
-    telling = counted.where(F.col("toxic") >= max(3, (n_toxic or 0) / 50)).where("toxic >= 0.98 * texts").orderBy(F.desc("toxic"), "feature").limit(max_vocabulary)
+    n_texts, n_toxic, share = chosen.agg(F.count("label"), F.sum("label"), F.avg("label")).first()
+    telling = counted.where(F.col("toxic") >= max(3, (n_toxic or 0) / 50)).where("toxic >= 0.98 * texts").orderBy(F.desc("toxic"), "feature")
     lexicon = insult_hashes() | {r.feature: r.root for r in telling.collect()}
-    common = [r.feature for r in counted.where("texts >= 20 AND toxic < texts / 2").orderBy(F.desc("texts"), "feature").limit(max_vocabulary // 10).collect()]
+    common = [r.feature for r in counted.where(F.col("texts") >= max(20, n_texts / 10)).where("toxic < texts / 2").orderBy(F.desc("texts"), "feature").collect()]
     vocabulary = np.array([*lexicon, *(f for f in common if f not in lexicon)], dtype=np.int64).view(np.uint64)
     lexicon_of = np.full(vocabulary.size, -1)
     lexicon_of[: len(lexicon)] = [root % LEXICONS for root in lexicon.values()]
