@@ -1,11 +1,15 @@
 """User-agent labels, URL domains, country codes and event time parts."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickstar.functions.timeparts import with_event_time
 from clickstar.functions.urls import country_code, url_domain
 from clickstar.functions.useragent import browser_family, device_type, os_family
+from clickstar.operators.warehouse import enrich_batch
+from helpers import event, messages, record
 
 AGENTS = [
     ("Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/120.0.0.0 Safari/537.36", "Chrome", "Windows", "Desktop"),
@@ -100,3 +104,11 @@ def test_time_parts_ignore_session_zone(spark, zone):
 def test_date_key_overflow_is_null_alone(spark):
     row = with_event_time(spark.createDataFrame([("2148-01-01 00:00:00",)], "local_time string")).collect()[0]
     assert row["date_key"] is None and row["event_ts"] is not None and row["event_hour"] == 0
+
+
+def test_generated_code_is_small_enough_to_be_compiled(spark):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    batch = enrich_batch(messages(spark, [record(event("a", "ip1", "de", "p1"))]))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", batch._jdf.queryExecution().explainString(mode))
+    assert sizes and max(map(int, sizes)) <= 8000
